@@ -154,3 +154,33 @@ def hash_prefix_rank(
     joined = b.join(offsets, keys + [BUCKET])
     within = Window.partitionBy(*keys, BUCKET).orderBy(F.col(hash_col), *[F.col(c) for c in tie_cols])
     return joined.withColumn("rank", F.col("_off") + F.row_number().over(within)).drop(BUCKET, "_off")
+
+
+def bucketed_rank(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    lead_col: str,
+    order_cols: Sequence[Column],
+    n_buckets: int = 16,
+    out: str = "rank",
+) -> DataFrame:
+    """1-based rank within groups, ordered by lead_col descending (nulls last), then order_cols.
+
+    Rows are cut into buckets by approximate quantiles of lead_col (null values
+    get a last bucket of their own); bucket sizes give each bucket's offset and
+    the row numbers run within (group, bucket) partitions only. order_cols must
+    make the order total, so the rank has no gaps and no ties.
+    """
+    keys = list(group_cols)
+    non_null = df.where(F.col(lead_col).isNotNull())
+    bucketed = quantile_buckets(non_null, keys, lead_col, n_buckets).unionByName(
+        df.where(F.col(lead_col).isNull()).withColumn(BUCKET, F.lit(n_buckets))
+    )
+    ranked = running_totals(
+        bucketed.withColumn("_one", F.lit(1)),
+        keys,
+        [F.col(lead_col).desc_nulls_last(), *order_cols],
+        ["_one"],
+        [out],
+    )
+    return ranked.withColumn(out, F.col(out).cast("int")).drop("_one", BUCKET)
