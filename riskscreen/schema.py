@@ -95,6 +95,14 @@ REQUEST_BINARY = (
     "medication_use",
 )
 
+# Columns and types of a labelled patient export: identifier, the 24 inputs, the target.
+PATIENTS_DDL = ", ".join(
+    ["patient_id string"]
+    + [f"{c} string" if c in ("sex", PAIR, "diet", "country", "continent", "hemisphere") else f"{c} double"
+       for c in SCORING_INPUTS]
+    + [f"{TARGET} int"]
+)
+
 # Inclusive bounds of the intake form's numeric inputs.
 NUMERIC_DOMAIN = {
     "age": (1.0, 120.0),
