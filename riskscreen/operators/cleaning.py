@@ -217,14 +217,17 @@ def clean_patients(raw: DataFrame, geo: Geography, target: str = schema.TARGET)
     return df.select(*out)
 
 
-def coerce_requests(requests: DataFrame) -> DataFrame:
+PASS_THROUGH = ("request_id", "received_at", "submitted_at", "site_code")
+
+
+def coerce_requests(requests: DataFrame, keep: Sequence[str] = PASS_THROUGH) -> DataFrame:
     """Scoring inputs typed from text: numbers, flags, categoricals and the pair.
 
-    Unreadable values become null; the model imputes them. The request key and
-    arrival columns pass through when present.
+    Unreadable values become null; the model imputes them. The `keep` columns
+    (by default the request key and arrival columns) pass through when present.
     """
     require(requests, schema.SCORING_INPUTS, "scoring input")
-    keep = [c for c in ("request_id", "received_at", "submitted_at", "site_code") if c in requests.columns]
+    keep = [c for c in keep if c in requests.columns]
     sys_bp, dia_bp = text.pair_parts(text.strip_spaces("blood_pressure"))
     return requests.select(
         *keep,
