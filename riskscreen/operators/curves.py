@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from riskscreen.functions.decisions import default_decision, valid_score
 from riskscreen.operators.ordered import block_cuts, descending_running_totals, with_cut_rank
+from riskscreen.session import materialize
 
 DEFAULT_BUCKETS = 32
 
@@ -57,6 +58,9 @@ def count_curve(
         F.count_if(F.col(label_col) == 1).alias("pos"),
         F.count_if(F.col(label_col) == 0).alias("neg"),
     )
+    # The point counts feed the bucket cuts, the bucket offsets, the row sums and
+    # the class totals; stored once, the labelled input is scanned and joined once.
+    points = materialize(points)
     curve = descending_running_totals(
         points, keys, "score", ["pos", "neg"], ["tp", "fp"], n_buckets, next_cols=("pos", "neg") if with_next else ()
     )

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -52,6 +52,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """The rows of df written to the shared checkpoint folder and read back, cutting lineage.
+
+    Used where one intermediate result feeds several branches of a plan, so the
+    scans and shuffles below it run once, and a lost executor re-reads stored
+    data instead of recomputing them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
