@@ -319,3 +319,74 @@ SELECT score_id, risk_score, threshold_used,
             WHEN risk_score >= threshold_used THEN 1 ELSE 0 END::INTEGER AS decision
 FROM score_log
 """
+
+
+def operating_points_sql(floors: Sequence[float]) -> str:
+    """Per model and floor: the floor's threshold (1.0 when none qualifies) and the counts at it."""
+    values = ", ".join(f"({float(f)!r}::DOUBLE)" for f in floors)
+    return CURVE_SQL + f"""
+, floors(precision_floor) AS (VALUES {values})
+, best AS (
+  SELECT c.model_name, f.precision_floor,
+         min(c.score) FILTER (WHERE c.tp / (c.tp + c.fp) >= f.precision_floor) AS t
+  FROM curve c, floors f GROUP BY c.model_name, f.precision_floor
+), counted AS (
+  SELECT b.model_name, b.precision_floor, coalesce(b.t, 1.0)::DOUBLE AS threshold, b.t IS NULL AS fallback,
+         count(*) FILTER (WHERE l.risk_score >= coalesce(b.t, 1.0) AND l.label = 1) AS tp,
+         count(*) FILTER (WHERE l.risk_score >= coalesce(b.t, 1.0) AND l.label = 0) AS fp,
+         count(*) FILTER (WHERE l.label = 1) AS P,
+         count(*) FILTER (WHERE l.label = 0) AS N
+  FROM best b JOIN labelled l USING (model_name)
+  GROUP BY b.model_name, b.precision_floor, b.t
+), operating AS (
+  SELECT model_name, precision_floor, threshold, tp, fp, P, N,
+         (CASE WHEN fallback THEN 1.0 ELSE tp / (tp + fp) END)::DOUBLE AS precision,
+         (CASE WHEN fallback THEN 0.0 WHEN P = 0 THEN 1.0 ELSE tp / P END)::DOUBLE AS recall,
+         ((tp + fp) / (P + N))::DOUBLE AS predicted_positive_rate
+  FROM counted
+)
+"""
+
+
+PRECISION_FLOOR_TABLE_SQL = operating_points_sql((0.30, 0.40, 0.50)) + """
+SELECT model_name, precision_floor, threshold, precision, recall, predicted_positive_rate FROM operating
+"""
+
+CONFUSION_AT_FLOOR_SQL = operating_points_sql((0.30, 0.40)) + """
+SELECT model_name, precision_floor, threshold, tp::BIGINT AS tp, fp::BIGINT AS fp,
+       (P - tp)::BIGINT AS fn, (N - fp)::BIGINT AS tn
+FROM operating
+"""
+
+METRICS_REPORT_SQL = operating_points_sql((0.30, 0.40)) + """
+, cls AS (
+  SELECT model_name, count(*)::DOUBLE AS n,
+         count(*) FILTER (WHERE risk_score > 0.5 AND label = 1)::DOUBLE AS tp,
+         count(*) FILTER (WHERE risk_score > 0.5 AND label = 0)::DOUBLE AS fp,
+         count(*) FILTER (WHERE risk_score <= 0.5 AND label = 1)::DOUBLE AS fn,
+         count(*) FILTER (WHERE risk_score <= 0.5 AND label = 0)::DOUBLE AS tn
+  FROM labelled GROUP BY model_name
+), rates AS (
+  SELECT model_name, (tp + tn) / n AS accuracy,
+         CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+         CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall
+  FROM cls
+), areas AS (
+  SELECT model_name,
+         CASE WHEN max(P) > 0 AND max(N) > 0
+              THEN sum(neg::DOUBLE * (2.0 * tp - pos)) / (2.0 * max(P) * max(N)) END AS roc_auc,
+         CASE WHEN max(P) > 0 THEN sum(pos::DOUBLE * tp / (tp + fp)) / max(P) ELSE 0.0 END AS pr_auc
+  FROM curve GROUP BY model_name
+)
+SELECT r.model_name, r.accuracy, r.precision, r.recall,
+       CASE WHEN r.precision + r.recall = 0 THEN 0.0
+            ELSE 2 * r.precision * r.recall / (r.precision + r.recall) END AS f1,
+       a.roc_auc, a.pr_auc,
+       f30.recall AS recall_at_precision_30, f30.threshold AS threshold_at_precision_30,
+       f30.precision AS precision_at_precision_30, f30.predicted_positive_rate AS pred_pos_rate_at_precision_30,
+       f40.recall AS recall_at_precision_40, f40.threshold AS threshold_at_precision_40,
+       f40.precision AS precision_at_precision_40, f40.predicted_positive_rate AS pred_pos_rate_at_precision_40
+FROM rates r JOIN areas a USING (model_name)
+JOIN operating f30 ON f30.model_name = r.model_name AND f30.precision_floor = 0.30::DOUBLE
+JOIN operating f40 ON f40.model_name = r.model_name AND f40.precision_floor = 0.40::DOUBLE
+"""
