@@ -390,3 +390,67 @@ FROM rates r JOIN areas a USING (model_name)
 JOIN operating f30 ON f30.model_name = r.model_name AND f30.precision_floor = 0.30::DOUBLE
 JOIN operating f40 ON f40.model_name = r.model_name AND f40.precision_floor = 0.40::DOUBLE
 """
+
+
+def grouped_curve_sql(keys: Sequence[str]) -> str:
+    """CTEs over a `src` view of labelled scores: the count curve and areas per group of `keys`."""
+    k = ", ".join(keys)
+    return f"""
+, gpoints AS (
+  SELECT {k}, risk_score AS score,
+         count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM src GROUP BY {k}, risk_score
+), gcurve AS (
+  SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+         sum(pos) OVER (PARTITION BY {k}) AS P, sum(neg) OVER (PARTITION BY {k}) AS N
+  FROM gpoints WINDOW w AS (PARTITION BY {k} ORDER BY score DESC)
+), areas AS (
+  SELECT {k}, (max(P) + max(N))::BIGINT AS n_rows, max(P)::BIGINT AS n_positive,
+         CASE WHEN max(P) > 0 AND max(N) > 0
+              THEN sum(neg::DOUBLE * (2.0 * tp - pos)) / (2.0 * max(P) * max(N)) END AS roc_auc,
+         CASE WHEN max(P) > 0 THEN sum(pos::DOUBLE * tp / (tp + fp)) / max(P) ELSE 0.0 END AS average_precision
+  FROM gcurve GROUP BY {k}
+)
+"""
+
+
+EVALUATE_BY_SITE_SQL = LABELLED_SCORES_SQL + """
+, sites AS (SELECT request_id, min(site_code) AS site_code FROM screening_requests GROUP BY request_id)
+, src AS (SELECT l.*, s.site_code FROM labelled l JOIN sites s USING (request_id))
+""" + grouped_curve_sql(["model_name", "site_code"]) + """
+, rec AS (
+  SELECT model_name, site_code,
+         (count(*) FILTER (WHERE label = 1 AND risk_score >= threshold_used))::DOUBLE
+           / nullif(count(*) FILTER (WHERE label = 1), 0) AS recall_at_threshold
+  FROM src GROUP BY model_name, site_code
+)
+SELECT a.model_name, a.site_code, a.n_rows, a.n_positive, a.roc_auc, a.average_precision, r.recall_at_threshold
+FROM areas a JOIN rec r USING (model_name, site_code)
+"""
+
+MONITOR_DEPLOYED_MODELS_SQL = LABELLED_SCORES_SQL + """
+, src AS (SELECT * FROM labelled)
+""" + grouped_curve_sql(["model_name", "threshold_used"]) + """
+, best AS (
+  SELECT model_name, threshold_used, min(score) FILTER (WHERE tp / (tp + fp) >= 0.40) AS t
+  FROM gcurve GROUP BY model_name, threshold_used
+), op AS (
+  SELECT b.model_name, b.threshold_used, coalesce(b.t, 1.0)::DOUBLE AS threshold_at_precision_40,
+         (CASE WHEN b.t IS NULL THEN 0.0 WHEN c.P = 0 THEN 1.0 ELSE c.tp / c.P END)::DOUBLE AS recall_at_precision_40,
+         (CASE WHEN b.t IS NULL THEN 1.0 ELSE c.tp / (c.tp + c.fp) END)::DOUBLE AS precision_at_precision_40
+  FROM best b LEFT JOIN gcurve c
+    ON c.model_name = b.model_name AND c.threshold_used = b.threshold_used AND c.score = b.t
+), fixed AS (
+  SELECT model_name, threshold_used, count(*) AS n,
+         count(*) FILTER (WHERE risk_score >= threshold_used AND label = 1) AS tp,
+         count(*) FILTER (WHERE risk_score >= threshold_used AND label = 0) AS fp,
+         count(*) FILTER (WHERE risk_score < threshold_used AND label = 1) AS fn
+  FROM src GROUP BY model_name, threshold_used
+)
+SELECT a.model_name, a.threshold_used, a.n_rows, a.n_positive, a.roc_auc, a.average_precision,
+       ((f.tp + f.fp) / f.n)::DOUBLE AS flagged_share,
+       (CASE WHEN f.tp + f.fp = 0 THEN 0.0 ELSE f.tp / (f.tp + f.fp) END)::DOUBLE AS precision_at_threshold,
+       (CASE WHEN f.tp + f.fn = 0 THEN 0.0 ELSE f.tp / (f.tp + f.fn) END)::DOUBLE AS recall_at_threshold,
+       o.threshold_at_precision_40, o.recall_at_precision_40, o.precision_at_precision_40
+FROM areas a JOIN fixed f USING (model_name, threshold_used) JOIN op o USING (model_name, threshold_used)
+"""
