@@ -219,3 +219,34 @@ SELECT count(*) AS n_rows, count(*) FILTER (WHERE heart_attack_risk = 1) AS n_po
        count(*) FILTER (WHERE heart_attack_risk = 0) AS n_negative
 FROM patients
 """
+
+
+def _quality_cells_sql() -> str:
+    cells = []
+    for n in schema.SCORING_INPUTS:
+        if n in schema.REQUEST_NUMERIC:
+            bad = f"{_number_sql(n)} IS NULL"
+        elif n in schema.REQUEST_BINARY:
+            bad = f"{_flag_sql(n)} IS NULL"
+        elif n == schema.PAIR:
+            bad = f"NOT coalesce(regexp_matches(replace({n}, ' ', ''), '^[+-]?[0-9]+/[+-]?[0-9]+$'), false)"
+        elif n == "sex":
+            bad = "sex NOT IN ('Male', 'Female')"
+        elif n == "diet":
+            bad = "diet NOT IN ('Average', 'Healthy', 'Unhealthy')"
+        else:
+            bad = f"{n} NOT IN (SELECT {n} FROM country_geo WHERE {n} IS NOT NULL)"
+        cells.append(
+            f"SELECT site_code, '{n}' AS field, {n} IS NULL AS is_null, {n} IS NOT NULL AND ({bad}) AS bad FROM d"
+        )
+    return "\nUNION ALL\n".join(cells)
+
+
+REQUEST_QUALITY_REPORT_SQL = f"""
+WITH d AS ({DEDUPE_REQUESTS_SQL}), cells AS (
+{_quality_cells_sql()}
+)
+SELECT site_code, field, count(*) AS n_requests, count(*) FILTER (WHERE is_null) AS n_null,
+       count(*) FILTER (WHERE bad) AS n_invalid
+FROM cells GROUP BY site_code, field
+"""

@@ -290,3 +290,65 @@ def random_search_cv(spark: SparkSession, data_dir: str, n_settings: int = 30, k
     for name, v in best.items():
         is_best = is_best & (F.col(name) == F.lit(v))
     return table.select("*", is_best.alias("selected"), F.when(is_best, F.lit(ap)).alias("validation_average_precision"))
+
+
+def _finite_sql(c: str) -> str:
+    return f"(CASE WHEN isnan({c}) OR isinf({c}) THEN NULL ELSE {c} END)"
+
+
+def _parsed_number_sql(c: str) -> str:
+    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    v = f"TRY_CAST({t} AS DOUBLE)"
+    pattern = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+    return f"(CASE WHEN regexp_matches({t}, {pattern}) AND NOT isinf({v}) THEN {v} END)"
+
+
+_RAW_NUMERIC = [c for c in schema.NUMERIC_FEATURES if c not in schema.PAIR_PARTS]
+
+# The cleaned patient records in SQL, as the `clean` view: finite numbers, flags
+# truncated toward zero, the blood-pressure pair split into two numbers.
+CLEANED_PATIENTS_SQL = f"""
+WITH pv AS (
+  SELECT *, {_parsed_number_sql("_parts[1]")} AS _a, {_parsed_number_sql("_parts[2]")} AS _b
+  FROM (SELECT *, string_split(regexp_replace(blood_pressure, '^\\s+|\\s+$', '', 'g'), '/') AS _parts FROM patients)
+), clean AS (
+  SELECT patient_id,
+         {", ".join(f"{_finite_sql(c)} AS {c}" for c in _RAW_NUMERIC)},
+         CASE WHEN _a IS NOT NULL AND _b IS NOT NULL THEN _a END AS systolic_bp,
+         CASE WHEN _a IS NOT NULL AND _b IS NOT NULL THEN _b END AS diastolic_bp,
+         {", ".join(f"trunc({_finite_sql(c)})::DOUBLE AS {c}" for c in schema.BINARY_FEATURES)},
+         {", ".join(schema.CATEGORICAL_FEATURES)},
+         heart_attack_risk::INTEGER AS label
+  FROM pv
+)
+"""
+
+IMPUTE_MEDIAN_SQL = CLEANED_PATIENTS_SQL + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, median({c})::DOUBLE AS median FROM clean" for c in schema.NUMERIC_FEATURES
+)
+
+IMPUTE_MODE_SQL = CLEANED_PATIENTS_SQL + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, (SELECT v FROM (SELECT {c} AS v, count(*) AS n FROM clean WHERE {c} IS NOT NULL "
+    f"GROUP BY {c}) ORDER BY n DESC, v LIMIT 1)::DOUBLE AS mode"
+    for c in schema.BINARY_FEATURES
+)
+
+STANDARD_SCALE_SQL = CLEANED_PATIENTS_SQL + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, avg(v) AS mean, CASE WHEN stddev_pop(v) = 0 THEN 1.0 ELSE stddev_pop(v) END AS scale "
+    f"FROM (SELECT coalesce({c}, (SELECT median({c}) FROM clean)) AS v FROM clean)"
+    for c in schema.NUMERIC_FEATURES
+)
+
+TARGET_ENCODE_FIT_SQL = CLEANED_PATIENTS_SQL + """
+, prior AS (SELECT count(*) AS n, count(*) FILTER (WHERE label = 1) AS pos, avg(label::DOUBLE) AS p FROM clean)
+SELECT country, count(*) AS n_rows, count(*) FILTER (WHERE label = 1) AS n_positive,
+       (count(*) FILTER (WHERE label = 1) + 20.0 * (SELECT p FROM prior)) / (count(*) + 20.0) AS rate
+FROM clean WHERE country IS NOT NULL GROUP BY country
+UNION ALL
+SELECT NULL, n, pos, p FROM prior
+"""
+
+BALANCED_WEIGHTS_SQL = CLEANED_PATIENTS_SQL + """
+SELECT label, count(*) AS n_rows, (SELECT count(*) FROM clean) / (2.0 * count(*)) AS weight
+FROM clean GROUP BY label
+"""
