@@ -250,3 +250,79 @@ SELECT site_code, field, count(*) AS n_requests, count(*) FILTER (WHERE is_null)
        count(*) FILTER (WHERE bad) AS n_invalid
 FROM cells GROUP BY site_code, field
 """
+
+
+def _finite_sql(c: str) -> str:
+    return f"(CASE WHEN isnan({c}) OR isinf({c}) THEN NULL ELSE {c} END)"
+
+
+_RAW_NUMERIC = [c for c in schema.NUMERIC_FEATURES if c not in schema.PAIR_PARTS]
+
+# The cleaned patient records in SQL, as the `clean` view: finite numbers, flags
+# truncated toward zero, the blood-pressure pair split into two numbers.
+CLEANED_PATIENTS_SQL = f"""
+WITH pv AS (
+  SELECT *, {_number_sql("_parts[1]")} AS _a, {_number_sql("_parts[2]")} AS _b
+  FROM (SELECT *, string_split(regexp_replace(blood_pressure, '^\\s+|\\s+$', '', 'g'), '/') AS _parts FROM patients)
+), clean AS (
+  SELECT patient_id,
+         {", ".join(f"{_finite_sql(c)} AS {c}" for c in _RAW_NUMERIC)},
+         CASE WHEN _a IS NOT NULL AND _b IS NOT NULL THEN _a END AS systolic_bp,
+         CASE WHEN _a IS NOT NULL AND _b IS NOT NULL THEN _b END AS diastolic_bp,
+         {", ".join(f"trunc({_finite_sql(c)})::DOUBLE AS {c}" for c in schema.BINARY_FEATURES)},
+         {", ".join(schema.CATEGORICAL_FEATURES)},
+         heart_attack_risk::INTEGER AS label,
+         coalesce(regexp_matches(replace(blood_pressure, ' ', ''), '^[+-]?[0-9]+/[+-]?[0-9]+$'), false) AS bp_valid
+  FROM pv
+)
+"""
+
+
+def _allowed_sql(c: str) -> str:
+    if c == "sex":
+        return "(" + ", ".join(f"'{v}'" for v in schema.SEX_VALUES) + ")"
+    if c == "diet":
+        return "(" + ", ".join(f"'{v}'" for v in schema.DIET_VALUES) + ")"
+    return f"(SELECT {c} FROM country_geo WHERE {c} IS NOT NULL)"
+
+
+def _patient_violation_sql(c: str) -> str:
+    if c in schema.NUMERIC_DOMAIN:
+        lo, hi = schema.NUMERIC_DOMAIN[c]
+        return f"{c} IS NOT NULL AND NOT ({c} BETWEEN {lo} AND {hi})"
+    if c in schema.BINARY_FEATURES:
+        return f"{c} IS NOT NULL AND {c} NOT IN (0.0, 1.0)"
+    if c == schema.PAIR:
+        return "NOT bp_valid"
+    return f"{c} IS NOT NULL AND {c} NOT IN {_allowed_sql(c)}"
+
+
+def _request_violation_sql(c: str) -> str:
+    if c in schema.REQUEST_NUMERIC:
+        v = _number_sql(c)
+        if c in schema.NUMERIC_DOMAIN:
+            lo, hi = schema.NUMERIC_DOMAIN[c]
+            return f"{c} IS NOT NULL AND coalesce(NOT ({v} BETWEEN {lo} AND {hi}), true)"
+        if c in schema.BINARY_FEATURES:
+            return f"{c} IS NOT NULL AND coalesce(NOT ({v} IN (0.0, 1.0)), true)"
+        return f"{c} IS NOT NULL AND {v} IS NULL"
+    if c in schema.REQUEST_BINARY:
+        return f"{c} IS NOT NULL AND {_flag_sql(c)} IS NULL"
+    if c == schema.PAIR:
+        return f"NOT coalesce(regexp_matches(replace({c}, ' ', ''), '^[+-]?[0-9]+/[+-]?[0-9]+$'), false)"
+    return f"{c} IS NOT NULL AND {c} NOT IN {_allowed_sql(c)}"
+
+
+def _violations_sql(check) -> str:
+    cases = ", ".join(f"CASE WHEN {check(c)} THEN '{c}' END" for c in schema.SCORING_INPUTS)
+    return f"list_filter([{cases}], lambda x: x IS NOT NULL)"
+
+
+VALIDATE_DOMAIN_SQL = CLEANED_PATIENTS_SQL + f"""
+SELECT patient_id, {_violations_sql(_patient_violation_sql)} AS violations FROM clean
+"""
+
+VALIDATE_REQUESTS_SQL = f"""
+SELECT request_id, received_at, site_code, {_violations_sql(_request_violation_sql)} AS violations
+FROM screening_requests
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskscreen import schema
 from riskscreen.operators import curves, features, models, splits
-from riskscreen.plans.intake import cleaned_patients
+from riskscreen.plans.intake import CLEANED_PATIENTS_SQL, cleaned_patients
 from riskscreen.session import work_dir
 from riskscreen.sources.tables import read_table
 
@@ -292,37 +292,6 @@ def random_search_cv(spark: SparkSession, data_dir: str, n_settings: int = 30, k
     return table.select("*", is_best.alias("selected"), F.when(is_best, F.lit(ap)).alias("validation_average_precision"))
 
 
-def _finite_sql(c: str) -> str:
-    return f"(CASE WHEN isnan({c}) OR isinf({c}) THEN NULL ELSE {c} END)"
-
-
-def _parsed_number_sql(c: str) -> str:
-    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
-    v = f"TRY_CAST({t} AS DOUBLE)"
-    pattern = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
-    return f"(CASE WHEN regexp_matches({t}, {pattern}) AND NOT isinf({v}) THEN {v} END)"
-
-
-_RAW_NUMERIC = [c for c in schema.NUMERIC_FEATURES if c not in schema.PAIR_PARTS]
-
-# The cleaned patient records in SQL, as the `clean` view: finite numbers, flags
-# truncated toward zero, the blood-pressure pair split into two numbers.
-CLEANED_PATIENTS_SQL = f"""
-WITH pv AS (
-  SELECT *, {_parsed_number_sql("_parts[1]")} AS _a, {_parsed_number_sql("_parts[2]")} AS _b
-  FROM (SELECT *, string_split(regexp_replace(blood_pressure, '^\\s+|\\s+$', '', 'g'), '/') AS _parts FROM patients)
-), clean AS (
-  SELECT patient_id,
-         {", ".join(f"{_finite_sql(c)} AS {c}" for c in _RAW_NUMERIC)},
-         CASE WHEN _a IS NOT NULL AND _b IS NOT NULL THEN _a END AS systolic_bp,
-         CASE WHEN _a IS NOT NULL AND _b IS NOT NULL THEN _b END AS diastolic_bp,
-         {", ".join(f"trunc({_finite_sql(c)})::DOUBLE AS {c}" for c in schema.BINARY_FEATURES)},
-         {", ".join(schema.CATEGORICAL_FEATURES)},
-         heart_attack_risk::INTEGER AS label
-  FROM pv
-)
-"""
-
 IMPUTE_MEDIAN_SQL = CLEANED_PATIENTS_SQL + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS feature, median({c})::DOUBLE AS median FROM clean" for c in schema.NUMERIC_FEATURES
 )
