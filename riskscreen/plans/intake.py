@@ -253,7 +253,7 @@ FROM cells GROUP BY site_code, field
 
 
 def _finite_sql(c: str) -> str:
-    return f"(CASE WHEN isnan({c}) OR isinf({c}) THEN NULL ELSE {c} END)"
+    return f"(CASE WHEN isfinite({c}) THEN {c} END)"
 
 
 _RAW_NUMERIC = [c for c in schema.NUMERIC_FEATURES if c not in schema.PAIR_PARTS]
