@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskscreen.functions import decisions
@@ -171,6 +171,60 @@ def risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select("score_id", *[c.alias(n) for n, c in band.items()])
 
 
+def score_bin(score: Column, bins: int) -> Column:
+    """Fixed-width bin of a score in [0, 1]: 0 .. bins - 1, the top edge in the last bin."""
+    return F.least(F.greatest(F.floor(score * F.lit(bins)), F.lit(0)), F.lit(bins - 1)).cast("int")
+
+
+def calibration_table(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Per model and fixed-width score bin: rows, mean score and observed positive rate.
+
+    A calibrated model's observed rate tracks its mean score in every bin. One
+    grouped aggregate, partial on the map side, over the labelled scores.
+    """
+    labelled = _labelled(spark, data_dir)
+    b = score_bin(F.col("risk_score"), bins)
+    agg = labelled.groupBy("model_name", b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg("risk_score").alias("mean_score"),
+        F.avg(F.col("label").cast("double")).alias("observed_rate"),
+    )
+    return agg.select(
+        "model_name", "bin", (F.col("bin") / F.lit(float(bins))).alias("lower"),
+        ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"), "n_rows", "mean_score", "observed_rate",
+    )
+
+
+def score_drift(spark: SparkSession, data_dir: str, period: str = "month", bins: int = 10,
+                floor: float = 1e-4) -> DataFrame:
+    """Per model and period of scored_at: population stability of its scores against its first period.
+
+    Scores are counted in fixed-width bins per (model, period) by one grouped
+    aggregate with a counter per bin; each period's bin shares p are compared
+    with the first period's shares q as PSI = sum((p - q) * ln(p / q)), shares
+    floored at `floor` so an empty bin stays finite. Values above about 0.25 are
+    usually read as a shifted request mix. Outcomes are not needed, so drift
+    shows before labels arrive.
+    """
+    log = read_table(spark, data_dir, "score_log").where(decisions.valid_score("risk_score"))
+    b = score_bin(F.col("risk_score"), bins)
+    counts = log.groupBy("model_name", F.date_trunc(period, "scored_at").alias("period")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.array(*[F.count_if(b == i) for i in range(bins)]).alias("_counts")
+    )
+    shares = counts.select(
+        "model_name", "period", "n_rows",
+        F.transform("_counts", lambda c: F.greatest(c / F.col("n_rows"), F.lit(floor))).alias("_shares"),
+    )
+    first = shares.groupBy("model_name").agg(F.min_by(F.struct("period", "_shares"), "period").alias("_first"))
+    joined = shares.join(first, "model_name")
+    psi = F.aggregate(
+        F.zip_with("_shares", "_first._shares", lambda p, q: (p - q) * F.log(p / q)), F.lit(0.0), lambda a, v: a + v
+    )
+    return joined.select(
+        "model_name", "period", F.col("_first.period").alias("baseline_period"), "n_rows", psi.alias("psi")
+    )
+
+
 # Labelled scores in SQL: the latest non-null report per request, 1 winning ties.
 LABELLED_SCORES_SQL = """
 WITH reports AS (
@@ -454,3 +508,33 @@ SELECT a.model_name, a.threshold_used, a.n_rows, a.n_positive, a.roc_auc, a.aver
        o.threshold_at_precision_40, o.recall_at_precision_40, o.precision_at_precision_40
 FROM areas a JOIN fixed f USING (model_name, threshold_used) JOIN op o USING (model_name, threshold_used)
 """
+
+
+CALIBRATION_TABLE_SQL = LABELLED_SCORES_SQL + """
+SELECT model_name, b AS bin, b / 10.0 AS lower, (b + 1) / 10.0 AS upper, count(*) AS n_rows,
+       avg(risk_score) AS mean_score, avg(label::DOUBLE) AS observed_rate
+FROM (SELECT *, least(greatest(floor(risk_score * 10), 0), 9)::INTEGER AS b FROM labelled)
+GROUP BY model_name, b
+"""
+
+SCORE_DRIFT_SQL = """
+WITH s AS (
+  SELECT model_name, date_trunc('month', scored_at) AS period,
+         least(greatest(floor(risk_score * 10), 0), 9)::INTEGER AS b
+  FROM score_log WHERE risk_score IS NOT NULL AND NOT isnan(risk_score)
+), n AS (
+  SELECT model_name, period, count(*) AS n_rows FROM s GROUP BY ALL
+), bins AS (SELECT range AS b FROM range(10)
+), grid AS (
+  SELECT n.model_name, n.period, n.n_rows, bins.b,
+         greatest((SELECT count(*) FROM s WHERE s.model_name = n.model_name AND s.period = n.period AND s.b = bins.b)
+                  / n.n_rows, 1e-4) AS share
+  FROM n, bins
+), first AS (SELECT model_name, min(period) AS baseline_period FROM n GROUP BY model_name
+)
+SELECT g.model_name, g.period, f.baseline_period, g.n_rows,
+       sum((g.share - q.share) * ln(g.share / q.share)) AS psi
+FROM grid g JOIN first f USING (model_name)
+JOIN grid q ON q.model_name = g.model_name AND q.period = f.baseline_period AND q.b = g.b
+GROUP BY g.model_name, g.period, f.baseline_period, g.n_rows
+"""

@@ -60,16 +60,16 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(v):
+def norm(v, digits: int = 6):
     """A comparable form of a value: rounded floats, naive timestamps, tuples for nested values."""
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        return "nan" if math.isnan(v) else round(v, digits)
     if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
+        return tuple(norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
+        return tuple(sorted((k, norm(x, digits)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return norm(tuple(v))
+        return norm(tuple(v), digits)
     if getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
@@ -79,7 +79,19 @@ def rows_key(r):
     return tuple((x is None, str(x)) for x in r)
 
 
+def close(a, b) -> bool:
+    """Equal values, with floats equal up to a relative 1e-9 (summation order may differ)."""
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def same_rows(got, want) -> bool:
-    g = sorted((norm(tuple(r)) for r in got), key=rows_key)
-    w = sorted((norm(tuple(r)) for r in want), key=rows_key)
-    return g == w
+    """The same multiset of rows; rows are paired after sorting on coarsely rounded values."""
+    g = sorted((norm(tuple(r), 15) for r in got), key=lambda r: rows_key(norm(r, 4)))
+    w = sorted((norm(tuple(r), 15) for r in want), key=lambda r: rows_key(norm(r, 4)))
+    return len(g) == len(w) and all(close(x, y) for x, y in zip(g, w))
