@@ -24,9 +24,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space trimmed around values: space, tab, newline, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def trim_space(c) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, newlines)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (spaces, tabs, newlines).
+
+    A character-set trim rather than a regular expression: it runs on every
+    input field of every request, so it stays a plain scan of the ends.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def finite_or_null(c) -> Column:

@@ -9,7 +9,7 @@ from riskscreen.functions import text
 
 @pytest.mark.parametrize(
     "raw, want",
-    [("12", 12.0), (" 3.5 ", 3.5), ("+7", 7.0), ("-0.25", -0.25), (".5", 0.5), ("1e3", 1000.0), ("5.", 5.0),
+    [("12", 12.0), (" 3.5 ", 3.5), ("\t12\n", 12.0), ("\u000b5\f\r", 5.0), ("1\u00a0", None), ("+7", 7.0), ("-0.25", -0.25), (".5", 0.5), ("1e3", 1000.0), ("5.", 5.0),
      ("abc", None), ("", None), ("1,5", None), ("NaN", None), ("inf", None), (None, None), ("1 2", None)],
 )
 def test_parse_number(spark, raw, want):
