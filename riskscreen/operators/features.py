@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from riskscreen import schema
 from riskscreen.functions import text
+from riskscreen.operators.ordered import descending_running_totals
+from riskscreen.session import materialize
 from riskscreen.sources.tables import collect_bounded
 
 ONEHOT = "onehot"
@@ -57,6 +59,32 @@ def _checked(value: Column, name: str, what: str) -> Column:
     return F.when(value.isNull(), F.raise_error(F.lit(f"{what}: column {name} has no non-null value"))).otherwise(value)
 
 
+def exact_medians(df: DataFrame, cols: Sequence[str], n_buckets: int = 32) -> DataFrame:
+    """Exact median of each column's non-null values: feature, median.
+
+    Values are counted per (feature, value) by a partial aggregate, ranked by
+    bucketed running totals in ascending order, and the value at the middle rank
+    (or the mean of the two middle values) is picked with a conditional minimum.
+    No task holds more than one bucket of one feature's distinct values, unlike a
+    percentile aggregate, whose final merge keeps every distinct value of a column.
+    Columns without a non-null value have no row.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols])
+    values = df.select(F.explode(cells).alias("_c")).select("_c.feature", "_c.value").where(F.col("value").isNotNull())
+    counts = materialize(values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n")))
+    ranked = descending_running_totals(
+        counts.withColumn("_desc", -F.col("value")), ["feature"], "_desc", ["n"], ["at_most"], n_buckets
+    )
+    totals = counts.groupBy("feature").agg(F.sum("n").alias("total"))
+    lower_rank = F.floor((F.col("total") + 1) / 2)
+    upper_rank = F.floor(F.col("total") / 2) + 1
+    picked = ranked.join(totals, "feature").groupBy("feature").agg(
+        F.min(F.when(F.col("at_most") >= lower_rank, F.col("value"))).alias("_lo"),
+        F.min(F.when(F.col("at_most") >= upper_rank, F.col("value"))).alias("_hi"),
+    )
+    return picked.select("feature", ((F.col("_lo") + F.col("_hi")) / 2).alias("median"))
+
+
 class PairSplitter(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Splits a 'systolic/diastolic' text into two doubles and drops it; no-op if absent."""
 
@@ -89,18 +117,20 @@ class MedianImputer(Estimator, _HasCols, DefaultParamsReadable, DefaultParamsWri
         self._set(inputCols=list(inputCols), relativeError=relativeError)
 
     def medians_frame(self, df: DataFrame) -> DataFrame:
-        """One row per column: feature, median (lazy; fails on an all-null column)."""
+        """One row per column: feature, median (fails on an all-null column)."""
         err = self.getOrDefault(self.relativeError)
         cols = self._cols()
-
-        def stat(c):
-            if err > 0:
-                return F.percentile_approx(F.col(c), 0.5, int(round(1 / err)))
-            return F.median(F.col(c))
-
-        row = df.agg(*[stat(c).cast("double").alias(c) for c in cols])
-        cells = F.array(*[F.struct(F.lit(c).alias("feature"), _checked(F.col(c), c, "median").alias("m")) for c in cols])
-        return row.select(F.explode(cells).alias("_c")).select("_c.feature", F.col("_c.m").alias("median"))
+        if err > 0:
+            row = df.agg(*[F.percentile_approx(F.col(c), 0.5, int(round(1 / err))).cast("double").alias(c)
+                           for c in cols])
+            cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("m")) for c in cols])
+            found = row.select(F.explode(cells).alias("_c")).select("_c.feature", F.col("_c.m").alias("median"))
+        else:
+            found = exact_medians(df, cols)
+        names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "feature string, _pos int")
+        out = names.join(found, "feature", "left").orderBy("_pos")
+        missing = F.raise_error(F.concat(F.lit("median: column "), F.col("feature"), F.lit(" has no non-null value")))
+        return out.select("feature", F.when(F.col("median").isNull(), missing).otherwise(F.col("median")).alias("median"))
 
     def _fit(self, df: DataFrame) -> "MedianImputerModel":
         values = {r.feature: r.median for r in self.medians_frame(df).collect()}

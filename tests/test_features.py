@@ -81,3 +81,16 @@ def test_target_encoding_is_smoothed_rate(table):
     for cat, grp in pdf.dropna(subset=["cat"]).groupby("cat"):
         assert got[cat] == pytest.approx((grp["label"].sum() + m * prior) / (len(grp) + m))
     assert got[None] == pytest.approx(prior)
+
+
+@pytest.mark.parametrize("values", [[1.0, 2.0, 3.0, 10.0], [5.0], [2.0, 2.0, 2.0, 7.0, 7.0], [-0.5, 3.25, -7.0]])
+def test_exact_median_small_cases(spark, values):
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "a double")
+    got = features.MedianImputer(["a"]).medians_frame(df).first().median
+    assert got == pytest.approx(float(np.median(values)))
+
+
+def test_median_of_all_null_column_fails_naming_it(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 2.0)], "empty_col double, b double")
+    with pytest.raises(Exception, match="empty_col"):
+        features.MedianImputer(["empty_col", "b"]).medians_frame(df).collect()
