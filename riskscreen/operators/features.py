@@ -155,10 +155,22 @@ class ModeImputer(Estimator, _HasCols, DefaultParamsReadable, DefaultParamsWrita
         self._set(inputCols=list(inputCols))
 
     def modes_frame(self, df: DataFrame) -> DataFrame:
+        """One row per column: feature, mode (fails on an all-null column).
+
+        Values are counted per (feature, value); the winner per feature is the
+        largest (count, -value), a partial maximum, so ties go to the smallest
+        value and no task holds a column's distinct values at once.
+        """
         cols = self._cols()
-        row = df.agg(*[F.mode(F.col(c).cast("double"), True).alias(c) for c in cols])
-        cells = F.array(*[F.struct(F.lit(c).alias("feature"), _checked(F.col(c), c, "mode").alias("m")) for c in cols])
-        return row.select(F.explode(cells).alias("_c")).select("_c.feature", F.col("_c.m").alias("mode"))
+        cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols])
+        values = df.select(F.explode(cells).alias("_c")).select("_c.feature", "_c.value").where(F.col("value").isNotNull())
+        counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+        best = counts.groupBy("feature").agg(F.max(F.struct("n", (-F.col("value")).alias("neg"))).alias("_best"))
+        found = best.select("feature", (-F.col("_best.neg")).alias("mode"))
+        names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "feature string, _pos int")
+        out = names.join(found, "feature", "left").orderBy("_pos")
+        missing = F.raise_error(F.concat(F.lit("mode: column "), F.col("feature"), F.lit(" has no non-null value")))
+        return out.select("feature", F.when(F.col("mode").isNull(), missing).otherwise(F.col("mode")).alias("mode"))
 
     def _fit(self, df: DataFrame) -> "ModeImputerModel":
         return ModeImputerModel(self._cols(), {r.feature: r.mode for r in self.modes_frame(df).collect()})
