@@ -94,3 +94,12 @@ def test_median_of_all_null_column_fails_naming_it(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 2.0)], "empty_col double, b double")
     with pytest.raises(Exception, match="empty_col"):
         features.MedianImputer(["empty_col", "b"]).medians_frame(df).collect()
+
+
+@pytest.mark.parametrize("max_distinct", [0, 100_000])
+def test_both_median_paths_agree(table, max_distinct):
+    df, pdf = table
+    est = features.MedianImputer(["a", "b"], maxDistinct=max_distinct)
+    got = {r.feature: r.median for r in est.medians_frame(df).collect()}
+    assert got["a"] == pytest.approx(pdf["a"].median())
+    assert got["b"] == pytest.approx(pdf["b"].median())
