@@ -27,7 +27,7 @@ def plain_weight(text: str) -> Column:
     return F.coalesce(1 / (1 + 10 * symbols / F.greatest(F.length(text), F.lit(1))), F.lit(1.0))
 
 
-def place(id_col: str, weight: str, seed: int) -> Column:
+def place(id_col: str, weight: str | Column, seed: int) -> Column:
     """A row's place in its source's sampling order: its exponential key, mapped to 0 .. DIGIT**2 - 1.
 
     The key is -ln(u) / weight for a u in (0, 1) hashed from the id, so rows with a high
