@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskscreen.llm.buckets import block_pairs, bucket_runs
 from riskscreen.llm.graph import components
-from riskscreen.llm.scratch import Scratch
+from riskscreen.llm.scratch import Scratch, if_small
 from riskscreen.llm.texts import blocks, find_words, mix, numbered, shingles
 from riskscreen.sources.tables import read_table
 
@@ -48,6 +48,12 @@ def signatures(values: np.ndarray, offsets: np.ndarray, bins: int) -> np.ndarray
     return out
 
 
+def set_keys(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One hash per document for its whole set of shingles."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values))])
+    return mix(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
+
+
 def _fingerprints(size: int, bands: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = numbered(ROWS, seed=2000)
@@ -57,7 +63,6 @@ def _fingerprints(size: int, bands: int):
                 rows = len(offsets) - 1
                 values, at = shingles(find_words(data, offsets), size, rows)
                 counts = np.diff(at)
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values))])
                 signature = signatures(values, at, bands * ROWS)
                 keys = (signature.reshape(rows, bands, ROWS) * factors).sum(2, dtype=np.uint64)
                 keys = mix(keys + numbered(bands, seed=3000)).view(np.int64)
@@ -69,7 +74,7 @@ def _fingerprints(size: int, bands: int):
                     [
                         own,
                         pa.array(counts),
-                        pa.array(mix(sums[at[1:]] - sums[at[:-1]] + counts.astype(np.uint64)).view(np.int64)),
+                        pa.array(set_keys(values, at)),
                         pa.ListArray.from_arrays(
                             pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(keys[usable].ravel())
                         ),
@@ -87,8 +92,10 @@ def _sets(size: int):
             nodes, texts = batch.columns
             for first, data, offsets in blocks(texts):
                 values, at = shingles(find_words(data, offsets), size, len(offsets) - 1)
-                sets = [values[a:b].tobytes() for a, b in zip(at[:-1], at[1:])]
-                yield pa.RecordBatch.from_arrays([nodes.slice(first, len(sets)), pa.array(sets, pa.binary())], ["node", "shingles"])
+                own = nodes.slice(first, len(at) - 1)
+                sets = pa.array([values[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())
+                meant = pa.array(own.to_numpy() == set_keys(values, at))  # not another text under the same doc_id
+                yield pa.RecordBatch.from_arrays([own.filter(meant), sets.filter(meant)], ["node", "shingles"])
 
     return run
 
@@ -173,22 +180,18 @@ def near_duplicates(
                 "doc_id bigint, n_shingles bigint, same bigint, bands array<bigint>, sketch binary",
             )
         )
-        linked = prints.where(F.size("bands") > 0)
-        classes = linked.groupBy(F.col("same").alias("node")).agg(F.min("doc_id").alias("first_id"))
-        # the class's first document carries its bands: rows of one class have equal ones
-        members = (
-            linked.join(classes, (F.col("same") == F.col("node")) & (F.col("doc_id") == F.col("first_id")), "left_semi")
-            .dropDuplicates(["same"])
-            .select(F.col("same").alias("node"), "doc_id", "n_shingles", "sketch", F.explode("bands").alias("bucket"))
-        )
-        members = scratch.store(members)
-        shared = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-        members = scratch.store(members.join(shared, "bucket"))
+        linked = prints.where("n_shingles > 0 and doc_id is not null").withColumnRenamed("same", "node")
+        classes = linked.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+        # a class is known by its first document; rows of one class have equal bands
+        classes = scratch.store(linked.join(classes, ["node", "doc_id"]))
+        members = classes.select("node", F.explode("bands").alias("bucket"))
+        shared = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"), F.count("*").alias("n"))
+        members = scratch.store(members.join(shared.where("hub < last").drop("last"), "bucket"))
         stars = members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
 
-        wanted = members.select("node", "doc_id").distinct()
-        sets = docs.join(wanted, "doc_id").select("node", "text").mapInArrow(_sets(size), "node bigint, shingles binary")
-        sets = scratch.store(sets)
+        wanted = scratch.store(classes.select("node", "doc_id").join(members.select("node").distinct(), "node"))
+        sets = docs.join(if_small(wanted), "doc_id").select("node", "text")
+        sets = scratch.store(sets.mapInArrow(_sets(size), "node bigint, shingles binary"))
 
         def confirmed(pairs: DataFrame) -> DataFrame:
             left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
@@ -197,28 +200,23 @@ def near_duplicates(
             return scratch.store(pairs.mapInArrow(_confirm(percent), "a bigint, b bigint"))
 
         links = confirmed(stars)
-        found = components(links, scratch)
-        placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        split = (
-            placed.groupBy("bucket")
-            .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low < high")
-            .select("bucket")
-        )
-        rest = placed.where("n > 2").join(split, "bucket").select("bucket", "node", "component", "n_shingles", "sketch")
+        found = scratch.store(components(links, scratch))
+        placed = members.where("n > 2").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        rest = placed.join(split.where("low < high").select("bucket"), "bucket").select("bucket", "node", "component")
+        rest = scratch.store(rest.join(classes.select("node", "n_shingles", "sketch"), "node"))
         pairs = block_pairs(rest, "bucket", "node", BUCKET_BLOCK).mapInArrow(_likely_pairs(percent), "a bigint, b bigint")
         more = confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        found = components(links.union(more), scratch)
+        if not more.isEmpty():
+            found = scratch.store(components(found.toDF("a", "b").union(more), scratch))
 
-        grouped = classes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        first = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+        grouped = classes.select("node", "doc_id").distinct().join(found, "node", "left")
+        grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+        first = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
         grouped = grouped.join(first, "component").select(F.col("node").alias("same"), "component_id")
-        usable = F.size("bands") > 0
-        result = prints.join(grouped, "same", "left").select(
-            "doc_id",
-            "n_shingles",
-            F.when(usable, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        )
+        linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+        result = prints.select("doc_id", "n_shingles", "same").join(grouped, "same", "left")
+        result = result.withColumn("component_id", F.when(linkable, F.col("component_id")).otherwise(F.col("doc_id"))).drop("same")
         return scratch.store(
             result.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))), keep=True
         )

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskscreen.session import work_dir
 
+BROADCAST_ROWS = 1_000_000
+
 
 class Scratch:
     """Tables a job writes once and reads several times.
@@ -38,3 +41,11 @@ class Scratch:
         if not keep:
             self.made.append(folder)
         return self.spark.read.schema(df.schema).parquet(folder)
+
+
+def if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """df, marked for broadcast if it has at most `rows` rows; else it joins by shuffle.
+
+    For stored tables of a few numbers per row, where counting is cheap and a row small.
+    """
+    return F.broadcast(df) if df.count() <= rows else df

@@ -13,12 +13,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21  # bytes hashed at once; a longer document forms a block of its own
+BLOCK_BYTES = 1 << 20  # bytes hashed at once; a longer document forms a block of its own
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -77,16 +78,21 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     last = inside.copy()
     last[:-1] &= ~inside[1:] | edge[1:size]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    place = np.arange(size)
-    place -= np.repeat(starts, np.diff(np.append(starts, size))) if starts[0] == 0 else np.concatenate(
-        [np.arange(starts[0]), np.repeat(starts, np.diff(np.append(starts, size)))]
-    )
-    longest = int((ends - starts).max())
-    place[~inside] = 0
-    terms = numbered(longest)[place] * (LOWER[data].astype(np.uint64) + np.uint64(1))
-    terms[~inside] = 0
-    docs = np.searchsorted(offsets, starts, "right") - 1
-    return Words(mix(np.add.reduceat(terms, starts)), docs, starts, ends)
+    return Words(hash_slices(LOWER[data], starts, ends), np.searchsorted(offsets, starts, "right") - 1, starts, ends)
+
+
+def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of slices of the data, taken eight bytes at a time for all slices together."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data) + 1, np.dtype("<u8"), padded, strides=(1,))
+    hashes = mix((ends - starts).astype(np.uint64))
+    rows, done = np.arange(len(starts)), 0
+    while len(rows):
+        at, end = starts[rows] + done, ends[rows]
+        part = eights[at] & FIRST_BYTES[np.minimum(end - at, 8)]
+        hashes[rows] = mix((hashes[rows] ^ part) + np.uint64(0x9E3779B97F4A7C15))
+        rows, done = rows[end - at > 8], done + 8
+    return hashes
 
 
 def shingles(words: Words, size: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,6 +121,8 @@ def shingles(words: Words, size: int, rows: int) -> tuple[np.ndarray, np.ndarray
         order = np.argsort(owners, kind="stable")
         values, owners = values[order], owners[order]
     bounds = np.searchsorted(owners, np.arange(rows + 1))
-    sets = [np.unique(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-    sizes = np.fromiter(map(len, sets), np.int64, rows)
-    return np.concatenate([*sets, np.zeros(0, np.uint64)]), np.concatenate([[0], np.cumsum(sizes)])
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        values[a:b].sort()
+    new = np.ones(len(values), bool)
+    new[1:] = (values[1:] != values[:-1]) | (owners[1:] != owners[:-1])
+    return values[new], np.concatenate([[0], np.cumsum(new)])[bounds]
