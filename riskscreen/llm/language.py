@@ -16,9 +16,9 @@ from riskscreen.sources.tables import read_table
 
 CHAIN = 64  # words that share one chain; longer texts are cut into several
 TABLE = 1 << 16  # weights per language; features are hashed into them
-STEPS = 80
-SAMPLE_PER_LANGUAGE = 400  # training documents drawn per language
-PASSAGE = 1200  # characters taken from each of them
+STEPS = 50
+SAMPLE_PER_LANGUAGE = 200  # training documents drawn per language
+PASSAGE = 800  # characters taken from each of them
 UNKNOWN = "und"
 
 
