@@ -18,7 +18,6 @@ from riskscreen.functions import text
 from riskscreen.sources.tables import collect_bounded
 
 MAX_GEO_ROWS = 10_000
-MAX_REPORTED_VALUES = 20
 
 
 def normalize_name(name: str) -> str:
@@ -51,12 +50,11 @@ def require(df: DataFrame, names: Iterable[str], what: str) -> None:
 
 
 def label_problems(df: DataFrame, label_col: str) -> list[str]:
-    """Distinct label values other than 0 and 1 (sorted, 'null' for null), bounded."""
+    """Distinct label values other than 0 and 1, in ascending order, with 'null' last."""
     v = F.col(label_col)
     bad = df.where(v.isNull() | ~v.cast("double").isin(0.0, 1.0))
-    values = bad.select(F.coalesce(v.cast("string"), F.lit("null")).alias("v")).distinct()
-    rows = values.orderBy("v").limit(MAX_REPORTED_VALUES + 1).collect()
-    return [r.v for r in rows]
+    rows = bad.select(v.alias("v")).distinct().orderBy(F.col("v").asc_nulls_last()).collect()
+    return ["null" if r.v is None else str(r.v) for r in rows]
 
 
 def check_labels(df: DataFrame, label_col: str) -> None:
@@ -65,8 +63,7 @@ def check_labels(df: DataFrame, label_col: str) -> None:
         raise ValueError(f"target column {label_col!r} is absent")
     problems = label_problems(df, label_col)
     if problems:
-        shown = ", ".join(problems[:MAX_REPORTED_VALUES]) + (", ..." if len(problems) > MAX_REPORTED_VALUES else "")
-        raise ValueError(f"labels must be 0 or 1; found: {shown}")
+        raise ValueError(f"labels must be 0 or 1; found: {', '.join(problems)}")
 
 
 def label_counts(df: DataFrame, label_col: str) -> DataFrame:
@@ -147,10 +144,18 @@ class Geography:
         }
 
 
-def geo_enrich(requests: DataFrame, geo: Geography) -> DataFrame:
-    """Continent and hemisphere from the request's country, with the default for unknowns."""
-    c = F.col("country")
-    return requests.select("request_id", c, geo.continent(c).alias("continent"), geo.hemisphere(c).alias("hemisphere"))
+def geo_enrich(requests: DataFrame, geo: DataFrame) -> DataFrame:
+    """Continent and hemisphere joined on the request's country, with the default for unknowns.
+
+    geo has one row per country.
+    """
+    places = geo.select("country", F.col("continent").alias("_continent"), F.col("hemisphere").alias("_hemisphere"))
+    return requests.select("request_id", "country").join(places, "country", "left").select(
+        "request_id",
+        "country",
+        F.coalesce("_continent", F.lit(schema.DEFAULT_CONTINENT)).alias("continent"),
+        F.coalesce("_hemisphere", F.lit(schema.DEFAULT_HEMISPHERE)).alias("hemisphere"),
+    )
 
 
 def _domain_violation(name: str, value: Column, allowed: dict[str, Sequence[str]]) -> Column | None:

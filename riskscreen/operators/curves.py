@@ -112,7 +112,8 @@ def roc_curve(curve_with_next: DataFrame, group_cols: Sequence[str], n_buckets:
     first = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
     last = F.col("next_pos").isNull()
     changes = (F.col("pos") != F.col("next_pos")) | (F.col("neg") != F.col("next_neg"))
-    kept = c.where(first | last | changes).withColumn("_one", F.lit(1))
+    # the kept points feed the cuts, offsets and row numbers below; stored once, the curve is built once
+    kept = materialize(c.where(first | last | changes).withColumn("_one", F.lit(1)))
     numbered = descending_running_totals(kept, keys, "score", ["_one"], ["point"], n_buckets)
     rows = numbered.select(
         *keys,
@@ -121,7 +122,7 @@ def roc_curve(curve_with_next: DataFrame, group_cols: Sequence[str], n_buckets:
         F.when(F.col("N") > 0, _d("fp") / _d("N")).alias("fpr"),
         F.when(F.col("P") > 0, _d("tp") / _d("P")).alias("tpr"),
     )
-    origin = c.select(*keys, "P", "N").distinct().select(
+    origin = kept.select(*keys, "P", "N").distinct().select(
         *keys,
         F.lit(0).alias("point"),
         F.lit(None).cast("double").alias("threshold"),
@@ -132,8 +133,18 @@ def roc_curve(curve_with_next: DataFrame, group_cols: Sequence[str], n_buckets:
 
 
 def _floor_best(f: float) -> Column:
-    """Lowest score whose precision meets the floor, with its counts (null if none)."""
-    return F.min(F.when(_precision() >= F.lit(float(f)), F.struct("score", "tp", "fp")))
+    """Lowest score whose precision meets the floor, with its counts (null fields if none)."""
+    return _lowest(_precision() >= F.lit(float(f)))
+
+
+def _lowest(met: Column) -> Column:
+    """The lowest score that meets a condition, with its counts. tp and fp only grow as the
+    score falls, so plain maxima belong to that score, and Spark aggregates them by hashing."""
+    return F.struct(
+        F.min(F.when(met, F.col("score"))).alias("score"),
+        F.max(F.when(met, F.col("tp"))).alias("tp"),
+        F.max(F.when(met, F.col("fp"))).alias("fp"),
+    )
 
 
 def curve_summary(curve: DataFrame, group_cols: Sequence[str], floors: Sequence[float] = ()) -> DataFrame:
@@ -151,7 +162,7 @@ def curve_summary(curve: DataFrame, group_cols: Sequence[str], floors: Sequence[
         F.first("N").alias("N"),
         F.sum(_d("neg") * (2.0 * _d("tp") - _d("pos"))).alias("_auc_num"),
         F.sum(_d("pos") * _precision()).alias("_ap_num"),
-        F.min(F.when(F.col("score") >= F.lit(1.0), F.struct("score", "tp", "fp"))).alias("_at_one"),
+        _lowest(F.col("score") >= F.lit(1.0)).alias("_at_one"),
     ]
     aggs += [_floor_best(f).alias(f"_best_{i}") for i, f in enumerate(floors)]
     s = curve.groupBy(*keys).agg(*aggs)
@@ -165,7 +176,7 @@ def curve_summary(curve: DataFrame, group_cols: Sequence[str], floors: Sequence[
     ]
     for i, f in enumerate(floors):
         best = F.col(f"_best_{i}")
-        found = best.isNotNull()
+        found = best["score"].isNotNull()
         tp = F.when(found, best["tp"]).otherwise(F.coalesce(F.col("_at_one.tp"), F.lit(0)))
         fp = F.when(found, best["fp"]).otherwise(F.coalesce(F.col("_at_one.fp"), F.lit(0)))
         cols.append(

@@ -59,36 +59,8 @@ def _checked(value: Column, name: str, what: str) -> Column:
     return F.when(value.isNull(), F.raise_error(F.lit(f"{what}: column {name} has no non-null value"))).otherwise(value)
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str], max_distinct: int = 100_000) -> DataFrame:
-    """Exact median of each column's non-null values: feature, median.
-
-    Spark's median keeps a count per distinct value of a column in one task, so
-    it is used only for columns whose distinct count (estimated by one sketch
-    pass) is at most `max_distinct`; the others go through `ranked_medians`.
-    Columns without a non-null value have no row.
-    """
-    spark = df.sparkSession
-    estimate = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
-    small = [c for c in cols if estimate[c] <= max_distinct]
-    large = [c for c in cols if c not in small]
-    parts = []
-    if small:
-        row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in small])
-        cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("median")) for c in small])
-        parts.append(row.select(F.explode(cells).alias("_c")).select("_c.feature", "_c.median")
-                     .where(F.col("median").isNotNull()))
-    if large:
-        parts.append(ranked_medians(df, large))
-    if not parts:
-        return spark.createDataFrame([], "feature string, median double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def ranked_medians(df: DataFrame, cols: Sequence[str], n_buckets: int = 32) -> DataFrame:
-    """Exact medians for columns with many distinct values.
+    """Exact median of each column's non-null values: feature, median. All-null columns have no row.
 
     Values are counted per (feature, value) by a partial aggregate, ranked by
     bucketed running totals in ascending order, and the value at the middle rank
@@ -137,12 +109,10 @@ class MedianImputer(Estimator, _HasCols, DefaultParamsReadable, DefaultParamsWri
     """
 
     relativeError = Param(Params._dummy(), "relativeError", "0 for exact", TypeConverters.toFloat)
-    maxDistinct = Param(Params._dummy(), "maxDistinct",
-                        "columns with more distinct values use the distributed exact median", TypeConverters.toInt)
 
-    def __init__(self, inputCols: Sequence[str] = (), relativeError: float = 0.0, maxDistinct: int = 100_000):
+    def __init__(self, inputCols: Sequence[str] = (), relativeError: float = 0.0):
         super().__init__()
-        self._set(inputCols=list(inputCols), relativeError=relativeError, maxDistinct=maxDistinct)
+        self._set(inputCols=list(inputCols), relativeError=relativeError)
 
     def medians_frame(self, df: DataFrame) -> DataFrame:
         """One row per column: feature, median (fails on an all-null column)."""
@@ -154,7 +124,7 @@ class MedianImputer(Estimator, _HasCols, DefaultParamsReadable, DefaultParamsWri
             cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("m")) for c in cols])
             found = row.select(F.explode(cells).alias("_c")).select("_c.feature", F.col("_c.m").alias("median"))
         else:
-            found = exact_medians(df, cols, self.getOrDefault(self.maxDistinct))
+            found = ranked_medians(df, cols)
         names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "feature string, _pos int")
         out = names.join(found, "feature", "left").orderBy("_pos")
         missing = F.raise_error(F.concat(F.lit("median: column "), F.col("feature"), F.lit(" has no non-null value")))
@@ -220,13 +190,15 @@ class StandardScaler(Estimator, _HasCols, DefaultParamsReadable, DefaultParamsWr
         aggs = []
         for c in cols:
             aggs += [F.avg(F.col(c)).alias(f"{c}__mean"), F.stddev_pop(F.col(c)).alias(f"{c}__std")]
+            # merging partial deviations leaves rounding noise, so a constant column shows by its range
+            aggs.append((F.min(F.col(c)) == F.max(F.col(c))).alias(f"{c}__constant"))
         row = df.agg(*aggs)
         cells = F.array(
             *[
                 F.struct(
                     F.lit(c).alias("feature"),
                     _checked(F.col(f"{c}__mean"), c, "mean").alias("mean"),
-                    F.when(F.col(f"{c}__std") == 0, F.lit(1.0)).otherwise(F.col(f"{c}__std")).alias("scale"),
+                    F.when(F.col(f"{c}__constant"), F.lit(1.0)).otherwise(F.col(f"{c}__std")).alias("scale"),
                 )
                 for c in cols
             ]

@@ -1,19 +1,12 @@
 """Classifiers on the assembled features, and scoring with fitted chains.
 
 Logistic regression minimises ½(‖w‖² + b²) + C·Σ weight·logloss, with the
-intercept penalised like the weights. The default solver is Newton's method:
+intercept penalised like the weights, by Newton's method:
 each iteration is one pass over the cached training rows in which every task
 reduces its rows to a gradient and a Hessian with NumPy, and a grouped sum adds
 the partial results, so the driver only ever holds p + p² numbers. It converges
 to machine precision in about ten passes.
 
-For very wide feature sets the "lbfgs" solver uses MLlib's LogisticRegression.
-MLlib does not penalise its intercept and drops constant columns, so that fit
-adds a bias column and mirrors about half of the rows: (x, 1, y) becomes
-(−x, −1, 1 − y). Each mirrored row has the same loss, the bias column then
-varies, and MLlib's L2 penalty (regParam = 1 / (C·Σ weight), no
-standardisation) covers it.
-
 The fitted model scores with a plain expression, 1 / (1 + exp(−(w·x + b))).
 
 Boosted trees use MLlib's GBTClassifier; its score is the class-1 probability.
@@ -28,9 +21,9 @@ import numpy as np
 import pandas as pd
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
@@ -55,6 +48,9 @@ def linear_score(feats: Column, coefficients: Sequence[float], intercept: float)
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
+NOISE = 1e-7  # relative step size below which rounding may keep a fit from settling further
+
+
 class PenalizedLogisticRegression(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     """L2 logistic regression with the intercept penalised like the weights."""
 
@@ -64,20 +60,13 @@ class PenalizedLogisticRegression(Estimator, DefaultParamsReadable, DefaultParam
     C = Param(Params._dummy(), "C", "inverse regularisation strength", TypeConverters.toFloat)
     maxIter = Param(Params._dummy(), "maxIter", "iteration limit", TypeConverters.toInt)
     tol = Param(Params._dummy(), "tol", "convergence tolerance", TypeConverters.toFloat)
-    solver = Param(Params._dummy(), "solver", "newton or lbfgs", TypeConverters.toString)
 
     def __init__(self, featuresCol: str = features.FEATURES, labelCol: str = schema.LABEL, weightCol: str = "",
-                 C: float = 1.0, maxIter: int = 1000, tol: float = 1e-12, solver: str = "newton"):
+                 C: float = 1.0, maxIter: int = 1000, tol: float = 1e-12):
         super().__init__()
-        self._set(featuresCol=featuresCol, labelCol=labelCol, weightCol=weightCol, C=C, maxIter=maxIter, tol=tol,
-                  solver=solver)
+        self._set(featuresCol=featuresCol, labelCol=labelCol, weightCol=weightCol, C=C, maxIter=maxIter, tol=tol)
 
     def _fit(self, df: DataFrame) -> "LinearScoreModel":
-        if self.getOrDefault(self.solver) == "newton":
-            return self._fit_newton(df)
-        return self._fit_lbfgs(df)
-
-    def _fit_newton(self, df: DataFrame) -> "LinearScoreModel":
         x, y = self.getOrDefault(self.featuresCol), self.getOrDefault(self.labelCol)
         wcol = self.getOrDefault(self.weightCol)
         w = F.col(wcol).cast("double") if wcol else F.lit(1.0)
@@ -89,45 +78,24 @@ class PenalizedLogisticRegression(Estimator, DefaultParamsReadable, DefaultParam
                 raise ValueError("logistic regression needs rows with positive weight")
             p = first.p + 1
             c = self.getOrDefault(self.C)
-            beta = np.zeros(p)
+            beta, before = np.zeros(p), np.inf
             for _ in range(self.getOrDefault(self.maxIter)):
                 grad, hess = newton_terms(rows, beta, p)
                 grad = c * grad + beta
                 hess = c * hess + np.eye(p)
                 step = np.linalg.solve(hess, grad)
                 beta = beta - step
-                if np.max(np.abs(step)) <= self.getOrDefault(self.tol) * max(1.0, np.max(np.abs(beta))):
+                size = np.max(np.abs(step)) / max(1.0, np.max(np.abs(beta)))
+                # steps shrink quadratically near the optimum; tiny ones that no longer shrink are rounding noise
+                if size <= self.getOrDefault(self.tol) or (size <= NOISE and size >= before / 2):
                     break
+                before = size
+            else:
+                raise RuntimeError(f"logistic regression did not converge in {self.getOrDefault(self.maxIter)} steps")
         finally:
             rows.unpersist()
         return LinearScoreModel(x, beta[1:].tolist(), float(beta[0]))
 
-    def _fit_lbfgs(self, df: DataFrame) -> "LinearScoreModel":
-        x, y = self.getOrDefault(self.featuresCol), self.getOrDefault(self.labelCol)
-        wcol = self.getOrDefault(self.weightCol)
-        w = F.col(wcol).cast("double") if wcol else F.lit(1.0)
-        # A deterministic half of the rows is mirrored; the sign depends only on the row's values.
-        sign = F.when(F.xxhash64(F.col(x), F.col(y)) % 2 == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-        mirrored = df.select(
-            array_to_vector(F.concat(F.array(sign), F.transform(F.col(x), lambda v: v * sign))).alias("_x"),
-            F.when(sign > 0, F.col(y).cast("double")).otherwise(1.0 - F.col(y).cast("double")).alias("_y"),
-            w.alias("_w"),
-            sign.alias("_s"),
-        )
-        stats = mirrored.agg(F.sum("_w").alias("W"), F.count_if(F.col("_s") > 0).alias("up"),
-                             F.count_if(F.col("_s") < 0).alias("down")).first()
-        if stats.W is None or stats.W <= 0:
-            raise ValueError("logistic regression needs rows with positive weight")
-        if stats.up == 0 or stats.down == 0:
-            raise ValueError("too few distinct rows to fit an intercept")
-        lr = LogisticRegression(
-            featuresCol="_x", labelCol="_y", weightCol="_w", fitIntercept=False, standardization=False,
-            elasticNetParam=0.0, regParam=1.0 / (self.getOrDefault(self.C) * stats.W),
-            maxIter=self.getOrDefault(self.maxIter), tol=self.getOrDefault(self.tol),
-        )
-        beta = lr.fit(mirrored).coefficients.toArray().tolist()
-        return LinearScoreModel(x, beta[1:], beta[0])
-
 
 def newton_terms(rows: DataFrame, beta: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray]:
     """Sum over rows of w(σ − y)·x̃ and w·σ(1 − σ)·x̃x̃ᵀ, with x̃ = (1, x).

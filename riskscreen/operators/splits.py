@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 
 from riskscreen import schema
 from riskscreen.operators.ordered import hash_prefix_rank
-from riskscreen.sources.tables import collect_bounded
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
-MAX_LABELS = 64
 
 
 def _largest_remainder(total: int, weights: dict[int, int]) -> dict[int, int]:
@@ -73,8 +71,7 @@ def ranked_within_label(
 
 
 def class_counts(df: DataFrame, label_col: str) -> dict[int, int]:
-    rows = collect_bounded(df.groupBy(label_col).count(), MAX_LABELS, "label values")
-    return {r[label_col]: r["count"] for r in rows}
+    return {r[label_col]: r["count"] for r in df.groupBy(label_col).count().collect()}
 
 
 def stratified_split(

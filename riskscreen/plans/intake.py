@@ -18,7 +18,7 @@ def geography(spark: SparkSession, data_dir: str) -> cleaning.Geography:
 
 def cleaned_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned training records (the ingest output) as a lazy plan, labels checked."""
-    raw = cleaning.normalize_columns(read_table(spark, data_dir, "patients"))
+    raw = cleaning.normalize_columns(read_table(spark, data_dir, "patients", schema.PATIENTS_DDL))
     cleaning.check_labels(raw, schema.TARGET)
     return cleaning.clean_patients(raw, geography(spark, data_dir))
 
@@ -132,7 +132,7 @@ def coerce_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continent and hemisphere looked up from each request's country."""
-    return cleaning.geo_enrich(_requests(spark, data_dir), geography(spark, data_dir))
+    return cleaning.geo_enrich(_requests(spark, data_dir), read_table(spark, data_dir, "country_geo"))
 
 
 def dedupe_requests(spark: SparkSession, data_dir: str) -> DataFrame:

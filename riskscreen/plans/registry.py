@@ -16,13 +16,14 @@ CHECK_COLUMNS = ("card_id", "model_name", "threshold", "precision_floor", "valid
 def register_model_cards(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Every registered card checked; the valid ones are written to the serving registry.
 
-    The checked table is written once and read back, so the registry and the
-    returned rows come from the same single pass over the cards.
+    The checked table is written once and read back, so the registry (the subfolder
+    `registry`, valid cards only) and the returned rows come from one pass over the cards.
     """
     checked = cards.check_cards(read_table(spark, data_dir, "model_cards"))
     out = registry_dir or work_dir(spark, "registry")
-    checked.write.mode("overwrite").partitionBy("valid").parquet(f"{out}/checked")
-    stored = spark.read.parquet(f"{out}/checked").withColumn("valid", F.col("valid").cast("boolean"))
+    checked.write.mode("overwrite").parquet(f"{out}/checked")
+    stored = spark.read.schema(checked.schema).parquet(f"{out}/checked")
+    stored.where("valid").write.mode("overwrite").parquet(f"{out}/registry")
     return stored.select(*CHECK_COLUMNS)
 
 

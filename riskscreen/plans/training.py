@@ -102,9 +102,12 @@ def target_encode_fit(spark: SparkSession, data_dir: str, smoothing: float = 20.
 
 def target_encode_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's country encoded by the rate fitted on the patient records."""
-    model = features.TargetEncoder(SPEC.target_encoded)._fit(cleaned_patients(spark, data_dir))
-    req = read_table(spark, data_dir, "screening_requests")
-    return req.select("request_id", "country", model.encode(F.col("country")).alias("country_risk"))
+    rates = target_encode_fit(spark, data_dir).select("country", "rate")
+    prior = rates.where("country is null").select("rate").first()[0]
+    req = read_table(spark, data_dir, "screening_requests").select("request_id", F.col("country").cast("string"))
+    return req.join(rates.where("country is not null"), "country", "left").select(
+        "request_id", "country", F.coalesce("rate", F.lit(prior)).alias("country_risk")
+    )
 
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder, stored as `<name>.parquet`."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, ddl: str | None = None) -> DataFrame:
+    """One table of a data folder, stored as `<name>.parquet`, under its own or an explicit schema."""
+    reader = spark.read.schema(ddl) if ddl else spark.read
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:

@@ -96,10 +96,20 @@ def test_median_of_all_null_column_fails_naming_it(spark):
         features.MedianImputer(["empty_col", "b"]).medians_frame(df).collect()
 
 
-@pytest.mark.parametrize("max_distinct", [0, 100_000])
-def test_both_median_paths_agree(table, max_distinct):
+def test_medians_of_two_columns(table):
     df, pdf = table
-    est = features.MedianImputer(["a", "b"], maxDistinct=max_distinct)
-    got = {r.feature: r.median for r in est.medians_frame(df).collect()}
+    got = {r.feature: r.median for r in features.MedianImputer(["a", "b"]).medians_frame(df).collect()}
     assert got["a"] == pytest.approx(pdf["a"].median())
     assert got["b"] == pytest.approx(pdf["b"].median())
+
+
+def test_constant_column_in_several_partitions_has_scale_one(spark):
+    df = spark.range(147).repartition(3).selectExpr("1.0D as a", "cast(id as double) as b")
+    got = {r.feature: r.scale for r in features.StandardScaler(["a", "b"]).stats_frame(df).collect()}
+    assert got["a"] == 1.0 and got["b"] == pytest.approx(np.std(range(147)))
+
+
+def test_products_of_scaled_columns_follow_their_order(spark):
+    df = spark.createDataFrame([(2.0, 3.0, 5.0)], "a double, b double, c double")
+    got = features.PairwiseProducts(["a", "b", "c"]).transform(df).first()[features.PRODUCTS]
+    assert list(got) == [6.0, 10.0, 15.0]
