@@ -3,7 +3,7 @@
 Stages run in order. Each takes what its predecessor kept, and each but the last returns
 the columns of the documents table:
 
-1. language: texts without a clear language go.
+1. language: texts whose words belong to no known language go.
 2. repeated lines: lines that an earlier document has go, and with them emptied documents.
 3. near duplicates: of each group of near-duplicate documents one stays.
 4. source mix: documents are drawn, some of them repeatedly, so that sources have their target weights.
@@ -25,12 +25,12 @@ from riskscreen.session import work_dir
 from riskscreen.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-LEAST_SHARE = 0.5  # of a text's words that must be in its main language
+LEAST_CLARITY = 0.5  # mean probability of the likeliest language of each word
 SEED = 29
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of which at least half of the words are in one known language.
+    """Documents whose words belong to known languages, one or several.
 
     The model learns from the documents that have a lang. Null texts and texts without a
     letter go. If no document has a lang, all texts with a letter stay.
@@ -39,7 +39,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     if docs.where("lang is not null and length(text) > 0").isEmpty():
         return docs.where(F.col("text").rlike("\\p{L}"))
     found = identify_languages(docs, docs, keep=COLUMNS)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE)).select(*COLUMNS)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("clarity") >= LEAST_CLARITY)).select(*COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

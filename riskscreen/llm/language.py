@@ -136,7 +136,7 @@ def _label(model, keep: list[str]):
             texts, lettered = batch.columns[-2:]
             for first, data, offsets in blocks(pc.utf8_lower(texts)):
                 rows = len(offsets) - 1
-                shares = np.zeros((rows, size))
+                shares, clarity = np.zeros((rows, size)), np.zeros(rows)
                 words = find_words(data, offsets)
                 if size and len(words.docs):
                     features, starts = word_features(data, words)
@@ -154,6 +154,7 @@ def _label(model, keep: list[str]):
                     marginal = marginal.reshape(-1, size)[place]
                     for k in range(size):
                         shares[:, k] = np.bincount(words.docs, marginal[:, k], rows) / np.maximum(counts, 1)
+                    clarity = np.bincount(words.docs, marginal.max(1), rows) / np.maximum(counts, 1)
                 known = lettered.slice(first, rows).to_numpy(zero_copy_only=False) & (shares.sum(1) > 0)
                 best = shares.argmax(1) if size else np.zeros(rows, int)
                 yield pa.RecordBatch.from_arrays(
@@ -161,8 +162,9 @@ def _label(model, keep: list[str]):
                         *[column.slice(first, rows) for column in batch.columns[:-2]],
                         pa.array([names[b] if k else UNKNOWN for b, k in zip(best, known)], pa.string()),
                         pa.array(np.where(known, shares.max(1, initial=0), 0.0)),
+                        pa.array(np.where(known, clarity, 0.0)),
                     ],
-                    [*keep, "lang_pred", "score"],
+                    [*keep, "lang_pred", "score", "clarity"],
                 )
 
     return run
@@ -192,10 +194,11 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, keep: Sequence[str]
     A conditional random field labels each word from its n-grams, affixes and the word
     itself, and from its neighbours, so a text that switches language gets runs of each.
     A document takes the language with the largest expected share of its words; score is
-    that share. Whole texts are labelled, in chains of CHAIN words; training uses a bounded
+    that share. clarity is the mean probability of each word's likeliest language: high for a
+    text that mixes known languages, low for one in none of them. Whole texts are labelled, in chains of CHAIN words; training uses a bounded
     sample (training_passages).
 
-    Returns the columns of docs named in keep, lang_pred and score. Texts that are null or have no letter get `und`
+    Returns the columns of docs named in keep, lang_pred, score and clarity. Texts that are null or have no letter get `und`
     and score 0, as does every text if no row is labelled. Repeated rows each get a row,
     and other columns are ignored.
     """
@@ -206,7 +209,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, keep: Sequence[str]
     kept = docs.select(*keep)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)
     return docs.select(*keep, F.col("text").alias("_text"), lettered.alias("_lettered")).mapInArrow(
-        _label(model, kept.columns), f"{schema}, lang_pred string, score double"
+        _label(model, kept.columns), f"{schema}, lang_pred string, score double, clarity double"
     )
 
 
