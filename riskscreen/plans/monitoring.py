@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskscreen.functions import decisions
@@ -195,6 +195,56 @@ def calibration_table(spark: SparkSession, data_dir: str, bins: int = 10) -> Dat
     )
 
 
+def outcome_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, how many days pass from a request's receipt to its first observed outcome.
+
+    Each request counts once, as first delivered. A lag is in whole 24-hour days, rounded
+    down. Beside the requests with exactly that lag, arrived_share and labelled_share give
+    those with at most that lag among the site's requests with an outcome, and among all
+    its requests. It shows how long to wait before most labels of a period have arrived.
+    """
+    requests = outcomes.dedupe_requests(read_table(spark, data_dir, "screening_requests"))
+    reports = read_table(spark, data_dir, "followups").where("outcome is not null")
+    first = reports.groupBy("request_id").agg(F.min("observed_at").alias("first_at"))
+    micros = F.unix_micros("first_at") - F.unix_micros("received_at")
+    lagged = requests.select("request_id", "site_code", "received_at").join(first, "request_id", "left")
+    lags = lagged.groupBy("site_code", F.floor(micros / 86_400_000_000).cast("int").alias("lag_days")).agg(
+        F.count(F.lit(1)).alias("n_outcomes")
+    )
+    # one row per site and day from here on
+    site = Window.partitionBy("site_code")
+    has = F.col("lag_days").isNotNull()
+    upto = F.sum(F.when(has, F.col("n_outcomes"))).over(site.orderBy(F.col("lag_days").asc_nulls_last()))
+    counted = lags.withColumns({
+        "_upto": upto,
+        "_known": F.sum(F.when(has, F.col("n_outcomes"))).over(site),
+        "_all": F.sum("n_outcomes").over(site),
+    })
+    return counted.where(has).select(
+        "site_code", "lag_days", "n_outcomes",
+        (F.col("_upto") / F.col("_known")).alias("arrived_share"),
+        (F.col("_upto") / F.col("_all")).alias("labelled_share"),
+    )
+
+
+OUTCOME_LAG_SQL = """
+WITH req AS (
+  SELECT request_id, any_value(site_code) AS site_code, min(received_at) AS received_at
+  FROM (SELECT *, rank() OVER (PARTITION BY request_id ORDER BY received_at) AS r FROM screening_requests)
+  WHERE r = 1 GROUP BY request_id
+), lag AS (
+  SELECT site_code, floor((epoch_us(f.at) - epoch_us(received_at)) / 86400000000)::INT AS lag_days
+  FROM req LEFT JOIN (SELECT request_id, min(observed_at) AS at FROM followups WHERE outcome IS NOT NULL GROUP BY 1) f
+  USING (request_id)
+), days AS (SELECT site_code, lag_days, count(*) AS n FROM lag WHERE lag_days IS NOT NULL GROUP BY ALL),
+totals AS (SELECT site_code, count(*) AS n_all, count(lag_days) AS n_known FROM lag GROUP BY 1)
+SELECT d.site_code, d.lag_days, d.n AS n_outcomes,
+  (sum(d.n) OVER (PARTITION BY d.site_code ORDER BY d.lag_days) / n_known)::DOUBLE AS arrived_share,
+  (sum(d.n) OVER (PARTITION BY d.site_code ORDER BY d.lag_days) / n_all)::DOUBLE AS labelled_share
+FROM days d JOIN totals USING (site_code)
+"""
+
+
 def score_drift(spark: SparkSession, data_dir: str, period: str = "month", bins: int = 10,
                 floor: float = 1e-4) -> DataFrame:
     """Per model and period of scored_at: population stability of its scores against its first period.

@@ -73,3 +73,10 @@ def test_profile_of_splits(spark):
     df = spark.createDataFrame([("train", 1), ("train", 0), ("validation", 1), ("test", 0)], "split string, label int")
     got = {r.split: (r.n_rows, r.n_positive, r.positive_rate) for r in splits.split_profile(df, "label").collect()}
     assert got == {"train": (2, 1, 0.5), "validation": (1, 1, 1.0), "test": (1, 0, 0.0), "train+validation": (3, 2, pytest.approx(2 / 3))}
+
+
+def test_logged_run_has_its_stage_and_a_duration(spark, small_dir, tmp_path):
+    summary = experiments.run_experiment(spark, small_dir, log_dir=str(tmp_path)).collect()
+    run = spark.read.parquet(str(tmp_path / "runs")).first()
+    assert [r.run_name for r in summary] == ["logreg_baseline"] == [run.run_name]
+    assert run.stage == "stage1" and run.started_at < run.ended_at
