@@ -56,11 +56,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group linked by 80 % or more of their five-word shingles.
 
-    Repeated rows of one document become one. Rows without doc_id stay.
+    Rows with the same doc_id and text become one. Rows without doc_id stay.
     """
-    docs = docs.select(*COLUMNS)
-    gone = near_duplicates(docs, size=5, percent=80).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*COLUMNS)
+    docs, row = docs.select(*COLUMNS), ["doc_id", "version"]
+    found = near_duplicates(docs, size=5, percent=80)
+    docs = docs.withColumn("version", F.xxhash64("text"))
+    repeated = found.where("kept and doc_id is not null").groupBy(*row).count().where("count > 1").select(*row)
+    gone = found.where("not kept").select(*row).distinct().union(repeated)
+    kept = docs.join(gone, row, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(docs.join(repeated, row, "left_semi").dropDuplicates(row))
+    return kept.select(*COLUMNS)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

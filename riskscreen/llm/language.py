@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskscreen.llm.sampling import uniform
 from riskscreen.llm.scratch import Scratch
 from riskscreen.llm.texts import SPACE, blocks, find_words
 from riskscreen.sources.tables import read_table
@@ -174,17 +175,17 @@ def training_passages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUA
     """About per_language passages of each language, drawn by a hash of the text, so reruns agree.
 
     labelled has text and lang. At most PASSAGE characters are taken from a text, from a
-    random place.
+    random place. Copies of a text count once, so a text that fills much of the input
+    can't swell the sample.
     """
     labelled = labelled.where("lang is not null and length(text) > 0")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
         return []
     share = F.create_map(*(F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, per_language / n))))
-    draw = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) / 1e6
     start = F.pmod(F.xxhash64("text", F.lit(2)), F.greatest(F.length("text") - PASSAGE, F.lit(1))) + 1
-    drawn = labelled.where(draw < F.element_at(share, F.col("lang")))
-    rows = drawn.select(F.substring("text", start.cast("int"), F.lit(PASSAGE)).alias("text"), "lang").collect()
+    drawn = labelled.where(uniform("text", 1) < F.element_at(share, F.col("lang")))
+    rows = drawn.select(F.substring("text", start.cast("int"), F.lit(PASSAGE)).alias("text"), "lang").distinct().collect()
     return sorted((r["text"], r["lang"]) for r in rows if r["text"].strip())
 
 
@@ -194,13 +195,13 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, keep: Sequence[str]
     A conditional random field labels each word from its n-grams, affixes and the word
     itself, and from its neighbours, so a text that switches language gets runs of each.
     A document takes the language with the largest expected share of its words; score is
-    that share. clarity is the mean probability of each word's likeliest language: high for a
-    text that mixes known languages, low for one in none of them. Whole texts are labelled, in chains of CHAIN words; training uses a bounded
-    sample (training_passages).
+    that share. clarity is the mean probability of each word's likeliest language: high for
+    a text that mixes known languages, low for one in none of them. Whole texts are
+    labelled, in chains of CHAIN words; training uses a bounded sample (training_passages).
 
-    Returns the columns of docs named in keep, lang_pred, score and clarity. Texts that are null or have no letter get `und`
-    and score 0, as does every text if no row is labelled. Repeated rows each get a row,
-    and other columns are ignored.
+    Returns the columns of docs named in keep, lang_pred, score and clarity. Texts that are
+    null or have no letter get `und` and score 0, as does every text if no row is labelled.
+    Repeated rows each get a row, and other columns are ignored.
     """
     passages = training_passages(labelled)
     model = train(passages) if passages else ([], np.zeros((TABLE, 0), np.float32), np.zeros((0, 0)))

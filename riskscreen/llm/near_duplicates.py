@@ -58,7 +58,7 @@ def _fingerprints(size: int, bands: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = numbered(ROWS, seed=2000)
         for batch in batches:
-            ids, texts = batch.columns
+            ids, versions, texts = batch.columns
             for first, data, offsets in blocks(texts):
                 rows = len(offsets) - 1
                 values, at = shingles(find_words(data, offsets), size, rows)
@@ -73,6 +73,7 @@ def _fingerprints(size: int, bands: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         own,
+                        versions.slice(first, rows),
                         pa.array(counts),
                         pa.array(set_keys(values, at)),
                         pa.ListArray.from_arrays(
@@ -80,7 +81,7 @@ def _fingerprints(size: int, bands: int):
                         ),
                         pa.array([x.tobytes() for x in sketch], pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "same", "bands", "sketch"],
+                    ["doc_id", "version", "n_shingles", "same", "bands", "sketch"],
                 )
 
     return run
@@ -151,7 +152,8 @@ def near_duplicates(
     """Groups of documents linked by a Jaccard similarity of at least `percent` of their word shingles.
 
     Returns, for every row, doc_id, n_shingles, component_id (the smallest doc_id
-    reachable over links) and kept (it is its own component's id).
+    reachable over links), kept (it is its own component's id) and version (xxhash64 of the
+    text, which tells rows of one doc_id apart).
 
     1. One pass turns each text into the bins of a one-permutation MinHash. Rows
        with equal shingle sets fall into one class at once, however many they are.
@@ -175,15 +177,15 @@ def near_duplicates(
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     with Scratch(spark, "near_duplicates") as scratch:
         prints = scratch.store(
-            docs.mapInArrow(
+            docs.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(
                 _fingerprints(size, bands),
-                "doc_id bigint, n_shingles bigint, same bigint, bands array<bigint>, sketch binary",
+                "doc_id bigint, version bigint, n_shingles bigint, same bigint, bands array<bigint>, sketch binary",
             )
         )
-        linked = prints.where("n_shingles > 0 and doc_id is not null").withColumnRenamed("same", "node")
+        linked = prints.where("n_shingles > 0 and doc_id is not null").withColumnRenamed("same", "node").drop("version")
         classes = linked.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
         # a class is known by its first document; rows of one class have equal bands
-        classes = scratch.store(linked.join(classes, ["node", "doc_id"]))
+        classes = scratch.store(linked.join(classes, ["node", "doc_id"]).distinct())
         members = classes.select("node", F.explode("bands").alias("bucket"))
         shared = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"), F.count("*").alias("n"))
         members = scratch.store(members.join(shared.where("hub < last").drop("last"), "bucket"))
@@ -210,12 +212,12 @@ def near_duplicates(
         if not more.isEmpty():
             found = scratch.store(components(found.toDF("a", "b").union(more), scratch))
 
-        grouped = classes.select("node", "doc_id").distinct().join(found, "node", "left")
+        grouped = classes.select("node", "doc_id").join(found, "node", "left")
         grouped = grouped.withColumn("component", F.coalesce("component", "node"))
         first = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
         grouped = grouped.join(first, "component").select(F.col("node").alias("same"), "component_id")
         linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-        result = prints.select("doc_id", "n_shingles", "same").join(grouped, "same", "left")
+        result = prints.select("doc_id", "version", "n_shingles", "same").join(grouped, "same", "left")
         result = result.withColumn("component_id", F.when(linkable, F.col("component_id")).otherwise(F.col("doc_id"))).drop("same")
         return scratch.store(
             result.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))), keep=True
@@ -224,4 +226,5 @@ def near_duplicates(
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents: three-word shingles, similarity of at least 0.85."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), size=3, percent=85)
+    found = near_duplicates(read_table(spark, data_dir, "documents"), size=3, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskscreen.llm.sampling import uniform
 from riskscreen.llm.scratch import Scratch
 from riskscreen.llm.texts import blocks
 from riskscreen.sources.tables import read_table
@@ -75,7 +76,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) ->
     """How likely each text is of good quality, from 0 to 1, by its labelled neighbours.
 
     labelled has text and label (0 or 1). About `sample` of its rows are drawn by a hash of
-    the text. Their character-shape 4-grams, weighted by rarity, span a latent space
+    the text, copies once. Their character-shape 4-grams, weighted by rarity, span a latent space
     (truncated singular value decomposition). Their vectors are broadcast; each document's
     cosine to all of them is computed exactly, in blocks, and its NEIGHBOURS nearest vote
     with weights that rise with the cosine.
@@ -86,8 +87,8 @@ def score_quality(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) ->
     """
     labelled = labelled.where("label is not null")
     share = sample / max(1, labelled.count())
-    draw = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_000)) / 1e6
-    rows = labelled.where(draw < share).select(F.col("label").cast("int"), "text").mapInArrow(_terms, "label int, terms binary")
+    rows = labelled.where(uniform("text", 7) < share).select(F.col("label").cast("int"), "text").distinct()
+    rows = rows.mapInArrow(_terms, "label int, terms binary")
     rows = sorted((r["terms"], r["label"]) for r in rows.toLocalIterator())
     if not rows:
         return docs.select("doc_id", F.lit(0.5).alias("score"))

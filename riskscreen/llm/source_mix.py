@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskscreen.llm.sampling import uniform
 from riskscreen.llm.scratch import Scratch
 from riskscreen.sources.tables import read_table
 
@@ -33,8 +34,7 @@ def place(id_col: str, weight: str | Column, seed: int) -> Column:
     The key is -ln(u) / weight for a u in (0, 1) hashed from the id, so rows with a high
     weight tend to come first. 1 - exp(-key) has the same order.
     """
-    u = (F.shiftrightunsigned(F.xxhash64(id_col, F.lit(seed)), 11) + 0.5) / 2.0**53
-    key = -F.log(u) / F.greatest(F.coalesce(F.nanvl(weight, F.lit(1.0)), F.lit(1.0)), F.lit(1e-6))
+    key = -F.log(uniform(id_col, seed)) / F.greatest(F.coalesce(F.nanvl(weight, F.lit(1.0)), F.lit(1.0)), F.lit(1e-6))
     return F.least(F.floor((1 - F.exp(-key)) * DIGIT * DIGIT), F.lit(DIGIT * DIGIT - 1)).cast("bigint")
 
 
