@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def block_pairs(rows: DataFrame, bucket: str, member: str, block: int) -> DataFrame:
+def block_pairs(
+    rows: DataFrame, bucket: str, member: str, block: int, weight: str = "1", payload: DataFrame | None = None
+) -> DataFrame:
     """Rows dealt so that any two of one bucket meet in exactly one run of (bucket, block, other).
 
-    A bucket is split by hash into blocks of about `block` rows. A run with block =
+    A bucket is split by hash into blocks of about `block` rows, or of that total weight
+    (an SQL expression over rows). payload adds wide columns by member. A run with block =
     other holds one block (side 0); any other run holds two (sides 0 and 1). So no
     run grows with its bucket. The rows of a run lie together in one partition; read
     them with bucket_runs.
     """
-    counts = rows.groupBy(bucket).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    counts = rows.groupBy(bucket).agg(F.ceil(F.sum(F.expr(weight)) / block).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64(member, F.lit(11)), F.col("blocks")).cast("int")
     dealt = rows.join(counts, bucket).withColumn("own", own)
     dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -29,6 +32,10 @@ def block_pairs(rows: DataFrame, bucket: str, member: str, block: int) -> DataFr
         (F.col("own") > F.col("with")).cast("int").alias("side"),
         *[c for c in rows.columns if c != bucket],
     )
+    if payload is not None:
+        dealt = dealt.join(payload, member)
+        key = ["bucket", "block", "other", "side"]
+        dealt = dealt.select(*key, *[c for c in dealt.columns if c not in key])
     return dealt.repartition("bucket", "block", "other").sortWithinPartitions("bucket", "block", "other")
 
 

@@ -18,6 +18,7 @@ from riskscreen.sources.tables import read_table
 ROWS = 4  # signature bins per band
 SKETCH_SLACK = 0.13  # how far a similarity estimated from the sketches may fall below the threshold
 BUCKET_BLOCK = 1024  # members of one bucket compared at once
+LONG_SET = 4096  # shingles that weigh as much as one more member, so that a block's sets fit in memory
 
 
 def signatures(values: np.ndarray, offsets: np.ndarray, bins: int) -> np.ndarray:
@@ -101,27 +102,32 @@ def _sets(size: int):
     return run
 
 
+def similar(x: bytes | pa.Buffer, y: bytes | pa.Buffer, percent: int) -> bool:
+    """Whether two sets of shingles, stored as bytes, share at least `percent` of their union."""
+    both = np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])
+    both.sort(kind="stable")
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= percent * (len(both) - shared)
+
+
 def _confirm(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b, left, right = batch.columns
-            keep = []
-            for x, y in zip(left, right):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            keep = pa.array(keep, pa.bool_())
+            keep = pa.array([similar(x.as_buffer(), y.as_buffer(), percent) for x, y in zip(left, right)], pa.bool_())
             yield pa.RecordBatch.from_arrays([a.filter(keep), b.filter(keep)], ["a", "b"])
 
     return run
 
 
-def _likely_pairs(percent: int):
-    """Pairs of one bucket block that aren't connected yet and whose sketches look alike."""
+def _joining_links(percent: int):
+    """Links that join components of one bucket block: at most one fewer than it has components.
+
+    Sketches propose pairs of different components. The most alike are confirmed first, on
+    their full sets; pairs that earlier links have joined by then are skipped.
+    """
 
-    def compare(left, right, same_block: bool):
+    def proposed(left: pa.Table, right: pa.Table, same_block: bool) -> tuple[np.ndarray, np.ndarray]:
         n, m = left["n_shingles"].to_numpy()[:, None], right["n_shingles"].to_numpy()[None, :]
         x = np.frombuffer(b"".join(left["sketch"].to_pylist()), np.uint8).reshape(len(left), -1)
         y = np.frombuffer(b"".join(right["sketch"].to_pylist()), np.uint8).reshape(len(right), -1)
@@ -132,16 +138,33 @@ def _likely_pairs(percent: int):
         i, j = np.nonzero(apart)
         slack = SKETCH_SLACK + 2 / np.minimum(n[i, 0], m[0, j])
         alike = np.concatenate([(x[i[k : k + 65536]] == y[j[k : k + 65536]]).mean(1) for k in range(0, len(i), 65536)] or [slack])
-        near = alike >= percent / 100 - slack
-        return left["node"].to_numpy()[i[near]], right["node"].to_numpy()[j[near]]
+        near = np.flatnonzero(alike >= percent / 100 - slack)
+        near = near[np.argsort(-alike[near], kind="stable")]
+        return i[near], j[near]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in bucket_runs(batches):
             side = rows["side"].to_numpy()
             left, right = rows.filter(pa.array(side == 0)), rows.filter(pa.array(side == 1))
             same = not len(right)
-            a, b = compare(left, left if same else right, same)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            right = left if same else right
+            i, j = proposed(left, right, same)
+            if not len(i):
+                continue
+            _, group = np.unique(np.concatenate([left["component"].to_numpy(), right["component"].to_numpy()]), return_inverse=True)
+            sets, others, links = left["shingles"].to_pylist(), right["shingles"].to_pylist(), []
+            for k in range(0, len(i), 4096):
+                a, b = i[k : k + 4096], j[k : k + 4096]
+                apart = group[a] != group[len(left) + b]
+                for p, q in zip(a[apart].tolist(), b[apart].tolist()):
+                    one, two = group[p], group[len(left) + q]
+                    if one != two and similar(sets[p], others[q], percent):
+                        group[group == two] = one
+                        links.append((p, q))
+            p, q = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(left["node"].to_numpy()[p]), pa.array(right["node"].to_numpy()[q])], ["a", "b"]
+            )
 
     return run
 
@@ -163,7 +186,8 @@ def near_duplicates(
     3. Candidate pairs are confirmed on their full shingle sets.
     4. A star misses a link between two members when neither is like the hub.
        Buckets whose members are still in several components are compared block by
-       block on one-byte sketches, and likely pairs are confirmed in the same way.
+       block: one-byte sketches propose pairs, and full sets confirm them. A block
+       returns only links that join components, never all pairs of a group.
 
     With 20 bands of 4 bins, two texts at the default threshold share no bucket with
     a chance of about 3 in 100,000.
@@ -195,20 +219,17 @@ def near_duplicates(
         sets = docs.join(if_small(wanted), "doc_id").select("node", "text")
         sets = scratch.store(sets.mapInArrow(_sets(size), "node bigint, shingles binary"))
 
-        def confirmed(pairs: DataFrame) -> DataFrame:
-            left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-            right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-            pairs = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-            return scratch.store(pairs.mapInArrow(_confirm(percent), "a bigint, b bigint"))
-
-        links = confirmed(stars)
+        left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
+        right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
+        stars = stars.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+        links = scratch.store(stars.mapInArrow(_confirm(percent), "a bigint, b bigint"))
         found = scratch.store(components(links, scratch))
         placed = members.where("n > 2").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
         split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         rest = placed.join(split.where("low < high").select("bucket"), "bucket").select("bucket", "node", "component")
         rest = scratch.store(rest.join(classes.select("node", "n_shingles", "sketch"), "node"))
-        pairs = block_pairs(rest, "bucket", "node", BUCKET_BLOCK).mapInArrow(_likely_pairs(percent), "a bigint, b bigint")
-        more = confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        blocks = block_pairs(rest, "bucket", "node", BUCKET_BLOCK, f"1 + n_shingles / {LONG_SET}", sets)
+        more = scratch.store(blocks.mapInArrow(_joining_links(percent), "a bigint, b bigint"))
         if not more.isEmpty():
             found = scratch.store(components(found.toDF("a", "b").union(more), scratch))
 
