@@ -1,4 +1,4 @@
-"""Comparing the rows of hash buckets in blocks of bounded size."""
+"""Joining and comparing rows by keys of which a few may hold much of the input."""
 
 from __future__ import annotations
 
@@ -9,6 +9,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+FREQUENT = 1000  # keys that join by broadcast
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, key: str, count: str = "n") -> DataFrame:
+    """rows joined with a table of one narrow row per key that knows how many rows the key has.
+
+    The FREQUENT most frequent keys join by broadcast and all others by shuffle, so the
+    rows of a key that fills much of the input stay where they are. rows is read twice.
+    """
+    frequent = F.broadcast(counted.orderBy(F.desc(count), key).limit(FREQUENT))
+    rest = rows.join(frequent.select(key), key, "left_anti").join(counted, key)
+    return rows.join(frequent, key).unionByName(rest)
+
 
 def block_pairs(
     rows: DataFrame, bucket: str, member: str, block: int, weight: str = "1", payload: DataFrame | None = None
@@ -23,7 +36,7 @@ def block_pairs(
     """
     counts = rows.groupBy(bucket).agg(F.ceil(F.sum(F.expr(weight)) / block).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64(member, F.lit(11)), F.col("blocks")).cast("int")
-    dealt = rows.join(counts, bucket).withColumn("own", own)
+    dealt = join_counted(rows, counts, bucket, "blocks").withColumn("own", own)
     dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select(
         F.col(bucket).alias("bucket"),

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskscreen.llm.buckets import block_pairs, bucket_runs
+from riskscreen.llm.buckets import block_pairs, bucket_runs, join_counted
 from riskscreen.llm.graph import components
 from riskscreen.llm.scratch import Scratch, if_small
 from riskscreen.llm.texts import blocks, find_words, mix, numbered, shingles
@@ -212,7 +212,8 @@ def near_duplicates(
         classes = scratch.store(linked.join(classes, ["node", "doc_id"]).distinct())
         members = classes.select("node", F.explode("bands").alias("bucket"))
         shared = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"), F.count("*").alias("n"))
-        members = scratch.store(members.join(shared.where("hub < last").drop("last"), "bucket"))
+        shared = scratch.store(shared.where("hub < last").drop("last"))
+        members = scratch.store(join_counted(members, shared, "bucket"))
         stars = members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
 
         wanted = scratch.store(classes.select("node", "doc_id").join(members.select("node").distinct(), "node"))
@@ -225,8 +226,9 @@ def near_duplicates(
         links = scratch.store(stars.mapInArrow(_confirm(percent), "a bigint, b bigint"))
         found = scratch.store(components(links, scratch))
         placed = members.where("n > 2").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        rest = placed.join(split.where("low < high").select("bucket"), "bucket").select("bucket", "node", "component")
+        placed = scratch.store(placed.select("bucket", "node", "component"))
+        split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+        rest = join_counted(placed, scratch.store(split.where("low < high").select("bucket", "n")), "bucket").drop("n")
         rest = scratch.store(rest.join(classes.select("node", "n_shingles", "sketch"), "node"))
         blocks = block_pairs(rest, "bucket", "node", BUCKET_BLOCK, f"1 + n_shingles / {LONG_SET}", sets)
         more = scratch.store(blocks.mapInArrow(_joining_links(percent), "a bigint, b bigint"))

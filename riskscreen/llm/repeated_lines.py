@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskscreen.llm.buckets import join_counted
 from riskscreen.llm.scratch import Scratch
 from riskscreen.sources.tables import read_table
 
@@ -156,10 +157,9 @@ def without_repeated_lines(docs: DataFrame, scratch: Scratch, min_length: int =
     suspects = scratch.store(
         docs.select("doc_id", "text").mapInArrow(_suspects(twice, min_length), "doc_id bigint, key binary")
     )
-    first = suspects.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    drops = (
-        suspects.join(first, "key").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("key").alias("drops"))
-    )
+    first = suspects.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    repeated = join_counted(suspects, scratch.store(first.where("first < last")), "key").where("doc_id > first")
+    drops = repeated.groupBy("doc_id").agg(F.collect_set("key").alias("drops"))
     kept = [f for f in docs.schema.fields if f.name != "text"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "text string, n_lines bigint, n_dropped bigint"])
     return docs.join(drops, "doc_id", "left").mapInArrow(_without(min_length), schema)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskscreen.llm.buckets import block_pairs, bucket_runs
+from riskscreen.llm.buckets import block_pairs, bucket_runs, join_counted
 from riskscreen.llm.graph import components
 from riskscreen.llm.scratch import Scratch
 from riskscreen.llm.texts import mix, numbered
@@ -147,9 +147,10 @@ def similar_vectors(
         )
         members = scratch.store(classes.join(keys, "node"))
         placed = members.select("node", F.posexplode("keys").alias("table", "bucket"))
-        shared = placed.groupBy("bucket").count().where("count > 1").select("bucket")
-        placed = placed.join(shared, "bucket").join(members.select("node", "copies", "vector", "keys"), "node")
-        found = block_pairs(placed, "bucket", "node", BUCKET_BLOCK).mapInArrow(
+        shared = scratch.store(placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
+        placed = scratch.store(join_counted(placed, shared, "bucket").drop("n"))
+        payload = members.select("node", "copies", "vector", "keys")
+        found = block_pairs(placed, "bucket", "node", BUCKET_BLOCK, payload=payload).mapInArrow(
             _linked(min_cosine), "node bigint, links bigint, peer bigint"
         )
         found = scratch.store(found)
