@@ -89,7 +89,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) ->
     share = sample / max(1, labelled.count())
     rows = labelled.where(uniform("text", 7) < share).select(F.col("label").cast("int"), "text").distinct()
     rows = rows.mapInArrow(_terms, "label int, terms binary")
-    rows = sorted((r["terms"], r["label"]) for r in rows.toLocalIterator())
+    rows = sorted((r["terms"], r["label"]) for r in rows.collect())
     if not rows:
         return docs.select("doc_id", F.lit(0.5).alias("score"))
     labels = np.array([label for _, label in rows], np.float32)

@@ -151,7 +151,7 @@ def without_repeated_lines(docs: DataFrame, scratch: Scratch, min_length: int =
     seen = docs.select("text").mapInArrow(_seen(min_length), "segment int, level int, bits binary")
     merged = seen.groupBy("segment").applyInPandas(_merge_segment, "segment int, bits binary")
     twice = np.zeros((FILTER_BITS // SEGMENT_BITS, SEGMENT_BITS // 8), np.uint8)
-    for segment, bits in merged.toLocalIterator():
+    for segment, bits in merged.collect():  # as large as the filter
         twice[segment] = np.frombuffer(bits, np.uint8)
     twice = spark.sparkContext.broadcast(twice.tobytes())
     suspects = scratch.store(
