@@ -71,9 +71,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: sources weigh 1, 2, 3 in turn, with at most three copies."""
-    docs = docs.select(*COLUMNS).withColumn("place", place("doc_id", plain_weight("text"), SEED))
+    docs = docs.select(*COLUMNS).withColumns({"size": word_count("text"), "place": place("doc_id", plain_weight("text"), SEED)})
     scratch = Scratch(spark, "source_mix")
-    sizes = scratch.store(docs.select("doc_id", "source", word_count("text").alias("size"), "place"))
+    sizes = scratch.store(docs.select("doc_id", "source", "size", "place"))
     plan = mix_plan(sizes, scratch)
     mixed = docs.join(plan, F.col("source").eqNullSafe(F.col("plan_source"))).withColumn("copies", copies())
     mixed = mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))

@@ -12,7 +12,6 @@ from riskscreen.llm.scratch import Scratch
 from riskscreen.sources.tables import read_table
 
 DIGIT = 4096  # places per step of the search for a source's last selected key
-PICKS = 3  # single rows that fill what is left of a target
 WORD = "[^\\x20\\x09-\\x0D]+"
 SYMBOLS = "!*%&$#|~^<>{}"
 
@@ -66,11 +65,13 @@ def mix_plan(rows: DataFrame, scratch: Scratch, weights: Sequence[int] = (1, 2,
     """What the mix takes of each source: one row per source.
 
     rows has doc_id, source, size and place. Every source gives `epochs` complete
-    passes. What its target leaves after them is filled in sampling order with all rows
-    whose place is below `cut`, and then with up to PICKS single rows, `picked`, whose
-    sizes fit the remaining gap best.
+    passes. What its target leaves after them is filled in sampling order, passing over
+    rows that don't fit: each of `parts` takes the rows from place `start` up to `cut`
+    that have at most `most` words. `picked` holds single rows that fit the remaining gap
+    best. At the end the gap is smaller than every row left, or one more row has come
+    nearer to the target than the gap was.
 
-    The cut is found in two steps over sums per range of places, so no task sorts or
+    Each cut is found in two steps over sums per range of places, so no task sorts or
     holds a source.
     """
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -79,57 +80,93 @@ def mix_plan(rows: DataFrame, scratch: Scratch, weights: Sequence[int] = (1, 2,
     plan = plan.withColumn("epochs", epochs.cast("int"))
     plan = scratch.store(plan.withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")))
 
-    def narrowed(cuts: DataFrame, digit: Column) -> DataFrame:
-        """Adds the next digit of the cut and takes the rows before it off the rest."""
-        inside = rows.withColumnRenamed("source", "of").join(cuts, F.col("of").eqNullSafe(F.col("source")))
-        sums = inside.where(digit.isNotNull()).groupBy("source", digit.alias("digit")).agg(F.sum("size").alias("words"))
+    fills = plan.select(
+        "source",
+        "rest",
+        F.lit(0).cast("bigint").alias("start"),
+        F.array().cast("array<struct<start: bigint, cut: bigint, most: double>>").alias("parts"),
+        F.array().cast("array<bigint>").alias("picked"),
+    )
+    unfilled = True
+    while unfilled:
+        fills = scratch.store(_with_best_fit(rows, _with_next_part(rows, fills, scratch)))
+        unfilled = not fills.where("unfilled").isEmpty()
+        fills = fills.drop("unfilled")
+    fills = fills.select(F.col("source").alias("of"), "parts", "picked")
+    plan = plan.join(fills, F.col("of").eqNullSafe(F.col("source")), "left")
+    return scratch.store(
+        plan.select(F.col("source").alias("plan_source"), "source_size", "target", "epochs", "parts", "picked"), keep=True
+    )
+
+
+def _drawn() -> Column:
+    """Whether the partial pass takes a row that is joined with its source's parts and picked rows."""
+    inside = lambda p: (F.col("place") >= p["start"]) & (F.col("place") < p["cut"]) & (F.col("size") <= p["most"])
+    return F.exists("parts", inside) | F.coalesce(F.array_contains("picked", F.col("doc_id")), F.lit(False))
+
+
+def _with_next_part(rows: DataFrame, fills: DataFrame, scratch: Scratch) -> DataFrame:
+    """Adds to each source the rows from `start` on that fit its rest, up to the first place that exceeds it.
+
+    Rows larger than the rest are passed over. The next part starts behind the place that
+    didn't fit.
+    """
+
+    def narrowed(found: DataFrame, digit: Column) -> DataFrame:
+        """Adds the next digit of the cut and takes the rows before it off what is left."""
+        inside = rows.withColumnRenamed("source", "of").join(found, F.col("of").eqNullSafe(F.col("source")))
+        fits = (F.col("rest") > 0) & (F.col("size") <= F.col("rest")) & (F.col("place") >= F.col("start")) & ~_drawn()
+        sums = inside.where(fits & digit.isNotNull()).groupBy("source", digit.alias("digit")).agg(F.sum("size").alias("words"))
         order = Window.partitionBy("source").orderBy("digit")
         sums = sums.withColumn("upto", F.sum("words").over(order)).withColumnRenamed("source", "of")
-        fits = cuts.join(sums, F.col("of").eqNullSafe(F.col("source")) & (F.col("upto") <= F.col("rest")), "left")
-        return fits.groupBy("source", "rest", "cut").agg(
-            F.coalesce(F.max("digit") + 1, F.lit(0)).alias("digit"), F.coalesce(F.max("upto"), F.lit(0)).alias("taken")
-        ).select(
-            "source",
-            (F.col("rest") - F.col("taken")).alias("rest"),
-            (F.col("cut") * DIGIT + F.least("digit", F.lit(DIGIT))).alias("cut"),
+        sums = found.join(sums, F.col("of").eqNullSafe(F.col("source")), "left").groupBy(*found.columns)
+        sums = sums.agg(
+            F.coalesce(F.min(F.when(F.col("upto") > F.col("left"), F.col("digit"))), F.lit(DIGIT)).alias("digit"),
+            F.coalesce(F.max(F.when(F.col("upto") <= F.col("left"), F.col("upto"))), F.lit(0)).alias("taken"),
         )
+        sums = sums.withColumns({"left": F.col("left") - F.col("taken"), "cut": F.col("cut") * DIGIT + F.col("digit")})
+        return scratch.store(sums.select(*found.columns))
 
-    cuts = plan.select("source", "rest", F.lit(0).cast("bigint").alias("cut"))
-    cuts = scratch.store(narrowed(cuts, F.floor(F.col("place") / DIGIT)))
-    second = F.when(F.floor(F.col("place") / DIGIT) == F.col("cut"), F.col("place") % DIGIT)
-    cuts = scratch.store(narrowed(cuts, second))
-
-    cuts = cuts.withColumn("picked", F.array().cast("array<bigint>"))
-    for _ in range(PICKS):
-        cuts = scratch.store(_with_best_fit(rows, cuts))
-    cuts = cuts.select(F.col("source").alias("of"), "cut", "picked")
-    plan = plan.join(cuts, F.col("of").eqNullSafe(F.col("source")), "left")
-    return scratch.store(
-        plan.select(F.col("source").alias("plan_source"), "source_size", "target", "epochs", "cut", "picked"), keep=True
+    found = fills.withColumns({"left": F.col("rest"), "cut": F.lit(0).cast("bigint")})
+    found = narrowed(found, F.floor(F.col("place") / DIGIT))
+    found = narrowed(found, F.when(F.floor(F.col("place") / DIGIT) == F.col("cut"), F.col("place") % DIGIT))
+    part = F.struct("start", "cut", F.col("rest").alias("most"))
+    return found.select(
+        "source",
+        F.col("left").alias("rest"),
+        (F.col("cut") + 1).alias("start"),
+        F.when(F.col("rest") > 0, F.array_append("parts", part)).otherwise(F.col("parts")).alias("parts"),
+        "picked",
     )
 
 
-def _with_best_fit(rows: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Adds to each source's picked rows the one whose size fits the rest best, if it comes nearer to the target."""
-    inside = rows.withColumnRenamed("source", "of").join(cuts, F.col("of").eqNullSafe(F.col("source")))
-    free = inside.where((F.col("place") >= F.col("cut")) & ~F.array_contains("picked", F.col("doc_id")))
-    free = free.withColumn("off", F.abs(F.col("size") - F.col("rest"))).where(F.col("off") < F.abs("rest"))
+def _with_best_fit(rows: DataFrame, fills: DataFrame) -> DataFrame:
+    """Adds to each source's picked rows the largest that fits the rest.
+
+    If none fits, the smallest row is added if it comes nearer to the target. unfilled
+    tells whether more rows may fit.
+    """
+    inside = rows.withColumnRenamed("source", "of").join(fills, F.col("of").eqNullSafe(F.col("source")))
+    free = inside.where(F.col("doc_id").isNotNull() & ~_drawn() & (F.abs(F.col("size") - F.col("rest")) < F.col("rest")))
+    free = free.withColumn("off", F.when(F.col("size") <= F.col("rest"), F.col("rest") - F.col("size")).otherwise(F.col("size")))
     nearest = free.groupBy("source").agg(F.min("off").alias("least")).withColumnRenamed("source", "near")
     best = free.join(nearest, F.col("near").eqNullSafe(F.col("source")) & (F.col("off") == F.col("least")))
     best = best.groupBy(F.col("source").alias("near")).agg(F.min("doc_id").alias("best"), F.max("size").alias("words"))
-    found = cuts.join(best, F.col("near").eqNullSafe(F.col("source")), "left")
+    found = fills.join(best, F.col("near").eqNullSafe(F.col("source")), "left")
+    rest = F.col("rest") - F.coalesce("words", F.lit(0))
     return found.select(
         "source",
-        (F.col("rest") - F.coalesce("words", F.lit(0))).alias("rest"),
-        "cut",
+        rest.alias("rest"),
+        "start",
+        "parts",
         F.when(F.col("best").isNull(), F.col("picked")).otherwise(F.array_append("picked", F.col("best"))).alias("picked"),
+        ((rest >= 1) & (F.col("best").isNotNull() | (F.col("start") <= DIGIT * DIGIT))).alias("unfilled"),
     )
 
 
 def copies() -> Column:
     """How often the mix takes a row that is joined with its source's plan."""
-    extra = F.coalesce((F.col("place") < F.col("cut")) | F.array_contains("picked", F.col("doc_id")), F.lit(False))
-    return F.when(F.col("target") > 0, F.col("epochs") + extra.cast("int")).otherwise(0)
+    return F.when(F.col("target") > 0, F.col("epochs") + _drawn().cast("int")).otherwise(0)
 
 
 def mix_sources(docs: DataFrame, scratch: Scratch, weights: Sequence[int] = (1, 2, 3), most: int = 3, seed: int = 29) -> DataFrame:
