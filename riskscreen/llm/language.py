@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskscreen.llm.sampling import uniform
+from riskscreen.llm.sampling import distinct_texts, uniform
 from riskscreen.llm.scratch import Scratch
 from riskscreen.llm.texts import SPACE, blocks, find_words
 from riskscreen.sources.tables import read_table
@@ -176,10 +176,10 @@ def training_passages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUA
 
     labelled has text and lang. At most PASSAGE characters are taken from a text, from a
     random place. Copies of a text count once, so a text that fills much of the input
-    can't swell the sample.
+    can neither swell the sample nor crowd other texts out of it.
     """
     labelled = labelled.where("lang is not null and length(text) > 0")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    counts = distinct_texts(labelled, "lang")
     if not counts:
         return []
     share = F.create_map(*(F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, per_language / n))))

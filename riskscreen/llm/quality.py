@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskscreen.llm.sampling import uniform
+from riskscreen.llm.sampling import distinct_texts, uniform
 from riskscreen.llm.scratch import Scratch
 from riskscreen.llm.texts import blocks
 from riskscreen.sources.tables import read_table
@@ -86,7 +86,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) ->
     a row, and other columns are ignored.
     """
     labelled = labelled.where("label is not null")
-    share = sample / max(1, labelled.count())
+    share = sample / max(1, sum(distinct_texts(labelled, "label").values()))
     rows = labelled.where(uniform("text", 7) < share).select(F.col("label").cast("int"), "text").distinct()
     rows = rows.mapInArrow(_terms, "label int, terms binary")
     rows = sorted((r["terms"], r["label"]) for r in rows.collect())
