@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from riskscreen.llm.sampling import distinct_texts, uniform
 from riskscreen.llm.scratch import Scratch
-from riskscreen.llm.texts import blocks
+from riskscreen.llm.texts import blocks, find_words
 from riskscreen.sources.tables import read_table
 
-TERMS = 2048
+TERMS = 2048  # hashed terms of each kind: words and character shapes
 LATENT = 48  # dimensions of the latent space
 NEIGHBOURS = 25
 SAMPLE = 4000  # labelled documents that vote; with LATENT floats each they take under 1 MB
@@ -28,21 +28,43 @@ SHAPE[128:] = ord("a")
 
 
 def term_weights(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Damped counts of hashed character-shape 4-grams, one row per document."""
-    rows = len(offsets) - 1
-    shape = np.concatenate([np.zeros(3, np.uint32), SHAPE[data]])
-    grams = shape[3:] | (shape[2:-1] << 8) | (shape[1:-2] << 16) | (shape[:-3] << 24)
-    terms = (grams * np.uint32(2654435761)) >> np.uint32(21)
-    owner = np.repeat(np.arange(rows), np.diff(offsets))
-    counts = np.bincount(owner * TERMS + terms, minlength=rows * TERMS).reshape(rows, TERMS)
-    share = counts / np.maximum(np.diff(offsets), 1)[:, None]
-    return np.sqrt(share).astype(np.float32)
+    """Damped shares of hashed words, then of hashed character-shape 4-grams, one row per document."""
+    rows, lengths = len(offsets) - 1, np.diff(offsets)
+    words = find_words(data, offsets)
+    shape = SHAPE[data]
+    grams, place = shape.copy(), np.arange(len(data)) - np.repeat(offsets[:-1], lengths)
+    for k in range(1, 4):
+        grams[k:] |= np.where(place[k:] >= k, shape[:-k], np.uint32(0)) << np.uint32(8 * k)
+    shapes = (grams * np.uint32(2654435761)) >> np.uint32(21)
+
+    def damped(owner: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        counts = np.bincount(owner * TERMS + terms.astype(np.int64), minlength=rows * TERMS).astype(np.float32)
+        counts = counts.reshape(rows, TERMS)
+        return np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
+
+    return np.hstack([damped(words.docs, words.hashes >> np.uint64(53)), damped(np.repeat(np.arange(rows), lengths), shapes)])
 
 
 def unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
 
+def scaled(terms: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Terms weighted by rarity; a document's words count as much as its shapes."""
+    terms = terms * scale
+    return np.hstack([unit(terms[:, :TERMS]), unit(terms[:, TERMS:])])
+
+
+def latent_axes(x: np.ndarray, turns: int = 20) -> np.ndarray:
+    """The leading right singular vectors of x, at most LATENT, by subspace iteration."""
+    start = np.random.default_rng(5).standard_normal((x.shape[1], min(LATENT + 16, len(x))), np.float32)
+    basis, _ = np.linalg.qr(start)
+    for _ in range(turns):
+        basis, _ = np.linalg.qr(x.T @ (x @ basis))
+    _, strength, turn = np.linalg.svd(x @ basis, full_matrices=False)
+    return (basis @ turn.T)[:, strength > 1e-4 * strength[0]][:, :LATENT]
+
+
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels, texts = batch.columns
@@ -60,7 +82,7 @@ def _votes(model):
         for batch in batches:
             ids, texts = batch.columns
             for first, data, offsets in blocks(texts):
-                latent = unit((term_weights(data, offsets) * scale) @ axes)
+                latent = unit(scaled(term_weights(data, offsets), scale) @ axes)
                 cosine = latent @ voters.T
                 near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
                 weight = np.maximum(np.take_along_axis(cosine, near, 1), 0) ** 8
@@ -76,8 +98,9 @@ def score_quality(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) ->
     """How likely each text is of good quality, from 0 to 1, by its labelled neighbours.
 
     labelled has text and label (0 or 1). About `sample` of its rows are drawn by a hash of
-    the text, copies once. Their character-shape 4-grams, weighted by rarity, span a latent space
-    (truncated singular value decomposition). Their vectors are broadcast; each document's
+    the text, copies once. Their words and character-shape 4-grams, weighted by rarity, span a
+    latent space (truncated singular value decomposition): words tell what a text says,
+    shapes how it is written. Their vectors are broadcast; each document's
     cosine to all of them is computed exactly, in blocks, and its NEIGHBOURS nearest vote
     with weights that rise with the cosine.
 
@@ -95,9 +118,9 @@ def score_quality(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) ->
     labels = np.array([label for _, label in rows], np.float32)
     terms = np.stack([np.frombuffer(t, np.float32) for t, _ in rows])
     scale = np.log((1 + len(terms)) / (1 + (terms > 0).sum(0))).astype(np.float32) + 1
-    _, axes = np.linalg.eigh((terms * scale).T @ (terms * scale))
-    axes = axes[:, ::-1][:, :LATENT].astype(np.float32)
-    model = scale, axes, unit((terms * scale) @ axes), labels, float(labels.mean())
+    terms = scaled(terms, scale)
+    axes = latent_axes(terms)
+    model = scale, axes, unit(terms @ axes), labels, float(labels.mean())
     model = docs.sparkSession.sparkContext.broadcast(model)
     return docs.select("doc_id", "text").mapInArrow(_votes(model), "doc_id bigint, score double")
 
