@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from riskscreen.llm.texts import blocks, find_words, mix, numbered, shingles
 from riskscreen.sources.tables import read_table
 
 ROWS = 4  # signature bins per band
-SKETCH_SLACK = 0.13  # how far a similarity estimated from the sketches may fall below the threshold
+SKETCH_MISS = 1e-5  # chance that the sketches refuse a pair right at the threshold
 BUCKET_BLOCK = 1024  # members of one bucket compared at once
 LONG_SET = 4096  # shingles that weigh as much as one more member, so that a block's sets fit in memory
 
@@ -120,6 +121,16 @@ def _confirm(percent: int):
     return run
 
 
+def least_alike(percent: int, values: int) -> float:
+    """Share of equal sketch values below which a pair at the threshold falls with a chance of at most SKETCH_MISS."""
+    share, below = percent / 100, 0.0
+    for equal in range(values + 1):
+        below += comb(values, equal) * share**equal * (1 - share) ** (values - equal)
+        if below > SKETCH_MISS:
+            return equal / values
+    return 1.0
+
+
 def _joining_links(percent: int):
     """Links that join components of one bucket block: at most one fewer than it has components.
 
@@ -136,9 +147,9 @@ def _joining_links(percent: int):
         if same_block:
             apart = np.triu(apart, 1)
         i, j = np.nonzero(apart)
-        slack = SKETCH_SLACK + 2 / np.minimum(n[i, 0], m[0, j])
-        alike = np.concatenate([(x[i[k : k + 65536]] == y[j[k : k + 65536]]).mean(1) for k in range(0, len(i), 65536)] or [slack])
-        near = np.flatnonzero(alike >= percent / 100 - slack)
+        least = least_alike(percent, x.shape[1]) - 2 / np.minimum(n[i, 0], m[0, j])
+        alike = np.concatenate([(x[i[k : k + 65536]] == y[j[k : k + 65536]]).mean(1) for k in range(0, len(i), 65536)] or [least])
+        near = np.flatnonzero(alike >= least)
         near = near[np.argsort(-alike[near], kind="stable")]
         return i[near], j[near]
 
@@ -190,7 +201,8 @@ def near_duplicates(
        returns only links that join components, never all pairs of a group.
 
     With 20 bands of 4 bins, two texts at the default threshold share no bucket with
-    a chance of about 3 in 100,000.
+    a chance of about 3 in 100,000. If a star misses their link, their sketches refuse it
+    with a chance of at most 1 in 100,000, so about 4 in 100,000 such links are missed in all.
 
     Texts with fewer than `size` words count as one shingle. Null, empty or blank
     texts have none: they link with nothing and are kept. A row without doc_id

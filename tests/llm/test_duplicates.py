@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from riskscreen.llm import top_matches as search
-from riskscreen.llm.near_duplicates import near_duplicates
+from riskscreen.llm.near_duplicates import _joining_links, near_duplicates
 from riskscreen.llm.similar_vectors import similar_vectors, table_plan
 from riskscreen.llm.top_matches import top_matches
 
@@ -52,6 +53,16 @@ def test_members_that_are_unlike_their_hub_are_still_linked(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_an_unlucky_sketch_does_not_refuse_a_link():
+    # made-up members that share 900 of 1,100 shingles, but only 50 of 80 sketch values
+    sets = [np.arange(1000, dtype=np.uint64).tobytes(), np.arange(100, 1100, dtype=np.uint64).tobytes()]
+    sketches = [bytes(80), bytes(50) + b"x" * 30]
+    rows = {"bucket": [1, 1], "block": [0, 0], "other": [0, 0], "side": [0, 0], "node": [5, 6], "component": [5, 6]}
+    rows |= {"n_shingles": [1000, 1000], "sketch": sketches, "shingles": sets}
+    links = [b.to_pylist() for b in _joining_links(80)(iter([pa.RecordBatch.from_pydict(rows)]))]
+    assert links == [[{"a": 5, "b": 6}]]
+
+
 def test_near_duplicates_without_rows_or_ids(spark, no_docs):
     assert near_duplicates(no_docs).count() == 0
     rows = spark.createDataFrame([(None, "a b c"), (1, "a b c"), (2, None)], "doc_id bigint, text string")
