@@ -58,6 +58,14 @@ def count_curve(
         F.count_if(F.col(label_col) == 1).alias("pos"),
         F.count_if(F.col(label_col) == 0).alias("neg"),
     )
+    return curve_of_points(points, keys, n_buckets, with_next)
+
+
+def curve_of_points(
+    points: DataFrame, group_cols: Sequence[str], n_buckets: int = DEFAULT_BUCKETS, with_next: bool = False
+) -> DataFrame:
+    """The count curve of rows that already hold pos and neg per group and distinct score."""
+    keys = list(group_cols)
     # The point counts feed the bucket cuts, the bucket offsets, the row sums and
     # the class totals; stored once, the labelled input is scanned and joined once.
     points = materialize(points)

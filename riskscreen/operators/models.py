@@ -174,7 +174,7 @@ def gbt_classifier(max_iter: int = 200, max_depth: int = 6, step_size: float = 0
     return GBTClassifier(
         featuresCol=features.FEATURES_VEC, labelCol=schema.LABEL, maxIter=max_iter, maxDepth=max_depth,
         stepSize=step_size, maxBins=max_bins, subsamplingRate=subsampling_rate, minInstancesPerNode=min_instances,
-        seed=seed, cacheNodeIds=True, checkpointInterval=10,
+        seed=seed, cacheNodeIds=False, checkpointInterval=10,
     )
 
 

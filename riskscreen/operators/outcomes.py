@@ -6,7 +6,9 @@ repeats on the map side, and a request's reports are few, so no key is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskscreen.functions.decisions import valid_score
@@ -31,14 +33,34 @@ def latest_outcomes(followups: DataFrame) -> DataFrame:
     )
 
 
-def label_scores(score_log: DataFrame, followups: DataFrame) -> DataFrame:
-    """Logged scores with a value, labelled by their request's current outcome."""
-    scores = score_log.where(valid_score("risk_score")).select(
-        "score_id", "request_id", "model_name", "threshold_used", "risk_score"
-    )
+def label_scores(score_log: DataFrame, followups: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Logged scores with a value, labelled by their request's current outcome.
+
+    The `keep` columns of the score log pass through after the label.
+    """
+    columns = ["score_id", "request_id", "model_name", "threshold_used", "risk_score"]
+    scores = score_log.where(valid_score("risk_score")).select(*columns, *keep)
     outcomes = latest_outcomes(followups).select("request_id", F.col("outcome").alias("label"))
-    return scores.join(outcomes, "request_id").select(
-        "score_id", "request_id", "model_name", "threshold_used", "risk_score", "label"
+    return scores.join(outcomes, "request_id").select(*columns, "label", *keep)
+
+
+def outcome_history(followups: DataFrame) -> DataFrame:
+    """What was known of a request's outcome at the start of each month, as changes.
+
+    One row per request and month whose start found a newer report than the month before:
+    request_id, outcome, known_from (first day of that month) and known_until (the next
+    change, exclusive; null for the current outcome). Reports of the same time resolve to 1
+    if any of them is 1.
+    """
+    reported = followups.where(F.col("outcome").isNotNull())
+    known_from = F.add_months(F.trunc("observed_at", "month"), 1)
+    latest = reported.groupBy("request_id", known_from.alias("known_from")).agg(
+        F.max(F.struct("observed_at", F.col("outcome").cast("int").alias("outcome"))).alias("_latest")
+    )
+    after = Window.partitionBy("request_id").orderBy("known_from")
+    return latest.select(
+        "request_id", F.col("_latest.outcome").alias("outcome"), "known_from",
+        F.lead("known_from").over(after).alias("known_until"),
     )
 
 

@@ -278,6 +278,22 @@ WITH pv AS (
 """
 
 
+_PAIR_SQL = [_number_sql(f"string_split(replace(blood_pressure, ' ', ''), '/')[{i}]") for i in (1, 2)]
+
+# The first delivery of every request with its inputs typed as for scoring, as the `asked` view.
+TYPED_REQUESTS_SQL = f"""
+, first_sent AS ({DEDUPE_REQUESTS_SQL}), asked AS (
+  SELECT request_id, received_at, patient_ref,
+         {", ".join(f"{_number_sql(c)} AS {c}" for c in schema.REQUEST_NUMERIC)},
+         {", ".join(f"{_flag_sql(c)}::DOUBLE AS {c}" for c in schema.REQUEST_BINARY)},
+         {", ".join(f"CASE WHEN {_PAIR_SQL[0]} IS NOT NULL AND {_PAIR_SQL[1]} IS NOT NULL THEN {v} END AS {c}"
+                    for c, v in zip(schema.PAIR_PARTS, _PAIR_SQL))},
+         {", ".join(schema.CATEGORICAL_FEATURES)}
+  FROM first_sent
+)
+"""
+
+
 def _allowed_sql(c: str) -> str:
     if c == "sex":
         return "(" + ", ".join(f"'{v}'" for v in schema.SEX_VALUES) + ")"

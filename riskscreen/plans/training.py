@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskscreen import schema
-from riskscreen.operators import curves, features, models, splits
+from riskscreen.operators import curves, features, models, splits, tree_search
 from riskscreen.plans.intake import CLEANED_PATIENTS_SQL, cleaned_patients
 from riskscreen.session import work_dir
 from riskscreen.sources.tables import read_table
@@ -262,19 +262,19 @@ def draw_settings(n: int, seed: int = schema.SEED, grid: dict = TREE_GRID) -> li
     return [dict(zip(keys, p)) for p in picked]
 
 
-def random_search(folded: DataFrame, settings: Sequence[dict], k: int = 3) -> tuple[DataFrame, dict]:
+def random_search(folded: DataFrame, settings: Sequence[dict], k: int = 3,
+                  sample_rows: int = tree_search.SAMPLE_ROWS) -> tuple[DataFrame, dict]:
     """Mean fold average precision per setting, and the best setting (ties to the earlier draw)."""
     spark = folded.sparkSession
-    scores = []
-    for st in settings:
-        cv = cross_validate(folded, lambda st=st: models.model_chain("tree", SPEC, schema.ChainOptions.tree(), gbt=st), k)
-        scores.append(cv.where(F.col("fold").isNull()).first().average_precision)
+    scores = tree_search.search_scores(
+        folded, settings, lambda: features.feature_stages(SPEC, schema.ChainOptions.tree()), SPEC.label, k, sample_rows
+    )
+    found = {r.candidate: r.mean_average_precision for r in tree_search.mean_precision(scores).collect()}
     names = sorted(settings[0])
-    rows = [(i, *[st[n] for n in names], sc) for i, (st, sc) in enumerate(zip(settings, scores))]
+    rows = [(i, *[st[n] for n in names], found[i]) for i, st in enumerate(settings)]
     types = ", ".join(f"{n} double" if isinstance(settings[0][n], float) else f"{n} long" for n in names)
     table = spark.createDataFrame(rows, f"candidate int, {types}, mean_average_precision double")
-    best = max(range(len(settings)), key=lambda i: (scores[i], -i))
-    return table, dict(settings[best])
+    return table, dict(settings[max(found, key=lambda i: (found[i], -i))])
 
 
 def random_search_cv(spark: SparkSession, data_dir: str, n_settings: int = 30, k: int = 3) -> DataFrame:
@@ -284,8 +284,7 @@ def random_search_cv(spark: SparkSession, data_dir: str, n_settings: int = 30, k
     plus the refitted winner's average precision on the validation rows.
     """
     s = split_patients(spark, data_dir)
-    folded = splits.assign_folds(s, k)
-    table, best = random_search(folded, draw_settings(n_settings), k)
+    table, best = random_search(splits.assign_folds(s, k), draw_settings(n_settings), k)
     model = fit_gbt(s.where(F.col("split") == splits.TRAIN), **best)
     held = model.transform(s.where(F.col("split") == splits.VALIDATION))
     ap = models.AveragePrecisionEvaluator().evaluate(held)
