@@ -64,7 +64,7 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[in
         first = last
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+def find_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> Words:
     """Words of a block with a 64-bit hash of their bytes."""
     size = len(data)
     inside = ~SPACE[data]
@@ -78,7 +78,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     last = inside.copy()
     last[:-1] &= ~inside[1:] | edge[1:size]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return Words(hash_slices(LOWER[data], starts, ends), np.searchsorted(offsets, starts, "right") - 1, starts, ends)
+    return Words(hash_slices(LOWER[data] if fold_case else data, starts, ends), np.searchsorted(offsets, starts, "right") - 1, starts, ends)
 
 
 def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
