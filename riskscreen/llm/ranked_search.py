@@ -24,7 +24,7 @@ from riskscreen.llm.scratch import Scratch
 from riskscreen.sources.tables import read_table
 
 ITEMS = 2000  # texts searched for in one pass over the documents
-TOGETHER = 128  # document ranges halved in one step
+TOGETHER = 512  # document ranges halved in one step
 NO_ID = 2**63 - 1  # stands for a null doc_id while ranking, so that it comes last
 
 # Letters, digits and all bytes beyond ASCII belong to terms; A-Z count as a-z.
@@ -58,17 +58,13 @@ def _counted(vocabulary):
 
 
 class Treap(NamedTuple):
-    """Nodes from the root down; the last one is an empty cell that stands for all missing ones."""
+    """Cells that hold a value or have one below them, from the root down; the last one stands for all others."""
 
-    first: np.ndarray  # first child
-    mask: np.ndarray  # which of the four quarters have a child
-    peak: np.ndarray  # highest value below
+    quarters: np.ndarray  # the four cells below each one, in a row
+    peak: np.ndarray  # highest value below; sums of whole numbers below 2^53 are exact
     height: int
 
 
-BEFORE = np.array([[bin(m & ((1 << q) - 1)).count("1") if m >> q & 1 else -1 for q in range(4)] for m in range(16)])
-
-
 def spread(x: np.ndarray) -> np.ndarray:
     """The bits of numbers below 2^31, each followed by a zero."""
     x = x.astype(np.int64)
@@ -81,23 +77,23 @@ def build_treap(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, heigh
     """The tree over a square grid of side 2^height with one value per given cell."""
     code = spread(rows) << 1 | spread(columns)
     order = np.argsort(code)
-    code, peak = code[order], values[order]
-    levels = [(np.zeros(len(code), np.int64), np.zeros(len(code), np.int64), peak)]
+    codes, peaks = [code[order]], [values[order].astype(np.float64)]
     for _ in range(height):
-        new = np.flatnonzero(np.diff(code >> 2, prepend=-1))
-        levels.append((new, np.bitwise_or.reduceat(1 << (code & 3), new), np.maximum.reduceat(levels[-1][2], new)))
-        code = code[new] >> 2
-    levels.reverse()
-    below = np.cumsum([len(level[0]) for level in levels])
-    firsts = [first + start for (first, *_), start in zip(levels, below)]
-    empty = np.zeros(1, np.int64)
-    return Treap(*(np.concatenate([*x, empty]) for x in (firsts, [m for _, m, _ in levels], [p for *_, p in levels])), height)
+        new = np.flatnonzero(np.diff(codes[-1] >> 2, prepend=-1))
+        codes.append(codes[-1][new] >> 2)
+        peaks.append(np.maximum.reduceat(peaks[-1], new))
+    codes.reverse()
+    start = np.cumsum([0, *map(len, codes)])
+    quarters = np.full(4 * (start[-1] + 1), start[-1])
+    for above, level, first, up in zip(codes, codes[1:], start[1:], start):
+        quarters[4 * (up + np.searchsorted(above, level >> 2)) + (level & 3)] = first + np.arange(len(level))
+    return Treap(quarters, np.concatenate([*reversed(peaks), [0.0]]), height)
 
 
 def search(tree: Treap, rows: np.ndarray, weights: np.ndarray, ids: np.ndarray, best: list[tuple[int, int]], k: int) -> list[tuple[int, int]]:
     """The k best of the given results and the tree's documents, as (-score, id) in order.
 
-    ids are those of the columns, in ascending order. Of a range whose bound equals the k-th
+    weights are floats. ids are those of the columns, in ascending order. Of a range whose bound equals the k-th
     score only smaller ids could still enter.
     """
     cells, start, level = np.zeros((1, len(rows)), np.int64), np.zeros(1, np.int64), np.zeros(1, np.int64)
@@ -111,18 +107,16 @@ def search(tree: Treap, rows: np.ndarray, weights: np.ndarray, ids: np.ndarray,
         else:
             now, later = open_, open_[:0]
         down = tree.height - 1 - level[now]
-        quarter = 2 * (rows >> down[:, None] & 1)
-        at = cells[now]
+        quarter = 4 * cells[now] + 2 * (rows >> down[:, None] & 1)
         new = [(cells[later], start[later], level[later], bound[later])]
         for right in (0, 1):
-            step = BEFORE[tree.mask[at], quarter + right]
-            inner = np.where(step >= 0, tree.first[at] + step, -1)
+            inner = tree.quarters[quarter + right]
             new.append((inner, start[now] + (right << down), level[now] + 1, tree.peak[inner] @ weights))
         cells, start, level, bound = map(np.concatenate, zip(*new))
         leaf = level == tree.height
         scored = np.flatnonzero(leaf & (bound > 0))
         if len(scored):
-            best = sorted([*best, *zip((-bound[scored]).tolist(), ids[start[scored]].tolist())])[:k]
+            best = sorted([*best, *zip((-bound[scored].astype(np.int64)).tolist(), ids[start[scored]].tolist())])[:k]
         inner = ~leaf & (start < len(ids))
         cells, start, level, bound = cells[inner], start[inner], level[inner], bound[inner]
     return best
@@ -179,7 +173,7 @@ def best_documents(docs: DataFrame, items: DataFrame, k: int = 10, scratch: Scra
         having = dict(postings.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
         weigh = lambda i: math.floor(1000 * math.log((2 * size.documents + 2) / (2 * having[i] + 1)))
         rows = [np.array(sorted(vocabulary[t] for t in w if vocabulary[t] in having), np.int64) for w in wanted]
-        queries = spark.sparkContext.broadcast([(r, np.array([weigh(i) for i in r.tolist()], np.int64)) for r in rows])
+        queries = spark.sparkContext.broadcast([(r, np.array([weigh(i) for i in r.tolist()], np.float64)) for r in rows])
         found = postings.mapInArrow(_ranked(queries, size.documents, size.total or 1, k), "item bigint, doc_id bigint, score bigint")
         names = spark.createDataFrame([(i, r.item_id) for i, r in enumerate(chunk)], f"item bigint, item_id {items.schema['item_id'].dataType.simpleString()}")
         order = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")

@@ -64,7 +64,7 @@ def test_best_first_search_of_a_random_grid():
         mine = np.sort(rng.choice(40, 6, replace=False))
         weights = rng.integers(1, 9, 6)
         want = sorted(zip((-(weights @ grid[mine])).tolist(), ids.tolist()))[:10]
-        assert search(tree, mine, weights, ids, [], 10) == [w for w in want if w[0] < 0]
+        assert search(tree, mine, weights.astype(float), ids, [], 10) == [w for w in want if w[0] < 0]
 
 
 def test_no_documents_or_items(spark, docs, no_docs):
