@@ -17,6 +17,7 @@ from riskscreen.sources.tables import read_table
 TERMS = 2048  # hashed terms of each kind: words and character shapes
 LATENT = 48  # dimensions of the latent space
 NEIGHBOURS = 25
+BLOCK_ROWS = 500  # documents whose terms, 16 KB each, are in memory at once
 SAMPLE = 4000  # labelled documents that vote; with LATENT floats each they take under 1 MB
 
 #: Kind of character a UTF-8 byte belongs to: small and capital letters, digits and other bytes of letters fall together.
@@ -68,7 +69,7 @@ def latent_axes(x: np.ndarray, turns: int = 20) -> np.ndarray:
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels, texts = batch.columns
-        for first, data, offsets in blocks(texts):
+        for first, data, offsets in blocks(texts, block_rows=BLOCK_ROWS):
             weights = term_weights(data, offsets)
             yield pa.RecordBatch.from_arrays(
                 [labels.slice(first, len(weights)), pa.array([w.tobytes() for w in weights], pa.binary())], ["label", "terms"]
@@ -81,7 +82,7 @@ def _votes(model):
         k = min(NEIGHBOURS, len(labels))
         for batch in batches:
             ids, texts = batch.columns
-            for first, data, offsets in blocks(texts):
+            for first, data, offsets in blocks(texts, block_rows=BLOCK_ROWS):
                 latent = unit(scaled(term_weights(data, offsets), scale) @ axes)
                 cosine = latent @ voters.T
                 near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
@@ -125,12 +126,25 @@ def score_quality(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) ->
     return docs.select("doc_id", "text").mapInArrow(_votes(model), "doc_id bigint, score double")
 
 
+def labelled_voters(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """Texts and labels of about `sample` labelled documents, copies once.
+
+    They are drawn by the hash of their text, and only the drawn texts are fetched: what is
+    shuffled is a few numbers per document, and what is broadcast an id for each drawn text.
+    """
+    versions = docs.select("doc_id", F.xxhash64("text").alias("version")).join(labels.where("label is not null"), "doc_id")
+    versions = versions.groupBy("version", "label").agg(F.min("doc_id").alias("doc_id"))
+    drawn = versions.where(uniform("version", 7) < sample / max(1, versions.count())).select("doc_id", "label")
+    return docs.join(F.broadcast(drawn), "doc_id").select("text", "label")
+
+
 def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Quality scores of all documents, learned from four of five parts of the labels; held_out marks the fifth."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     with Scratch(spark, "quality") as scratch:
-        scores = score_quality(docs, docs.where(~held_out).join(labels, "doc_id"))
+        voters = scratch.store(labelled_voters(docs.where(~held_out), labels))
+        scores = score_quality(docs, voters, sample=voters.count())
         predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
         return scratch.store(scores.select("doc_id", held_out.alias("held_out"), "score", predicted), keep=True)

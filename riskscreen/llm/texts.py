@@ -54,12 +54,15 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Runs of rows of about block_bytes bytes: first row, bytes, offsets. Every row is in one run."""
+def blocks(
+    texts: pa.Array, block_bytes: int = BLOCK_BYTES, block_rows: int | None = None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Runs of about block_bytes bytes and at most block_rows rows: first row, bytes, offsets. Every row is in one run."""
     data, offsets = utf8(texts)
     first, rows = 0, len(offsets) - 1
     while first < rows:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1)
+        last = min(last, first + (block_rows or rows))
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 
