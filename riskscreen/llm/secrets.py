@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ ASSIGN = """(?i)(?:password|passwd|secret|token|api_?key)["']?\\x20*[:=]\\x20*["
 ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
 CANDIDATE = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+LEAST_SYMBOLS = 20  # of a random string, padding not counted
+RUN = 256  # spans looked at together in texts that have very many
 KINDS = ("assign", "access", "hex", "random")
 
 #: Encodings in order of preference: pattern of the whole string, and its alphabet.
@@ -31,6 +34,17 @@ BINS = 400
 SPAN = "array<struct<start:int,kind:int,end:int,text:string>>"
 
 
+def let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """then(value), with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def sums_before(numbers: Column, i: Column, heads: Column) -> Column:
+    """The sum of the numbers before position i; heads has it for every RUN-th position."""
+    rest = F.slice(numbers, F.floor(i / RUN).cast("int") * RUN + 1, i % RUN)
+    return F.get(heads, F.floor(i / RUN).cast("int")) + F.aggregate(rest, F.lit(0), lambda a, x: a + x)
+
+
 def spans(text: Column, pattern: str, kind: int) -> Column:
     """All leftmost non-overlapping matches: start, kind, end (exclusive, in code points) and matched text.
 
@@ -40,14 +54,44 @@ def spans(text: Column, pattern: str, kind: int) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), 0)
     gaps = F.transform(F.split(text, pattern, -1), F.length)
 
-    def place(match: Column, i: Column) -> Column:
-        before = F.aggregate(F.slice(gaps, 1, i + 1), F.lit(0), lambda a, x: a + x)
-        start = F.aggregate(F.slice(found, 1, i), before, lambda a, x: a + F.length(x))
-        return F.struct(
-            start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(match)).alias("end"), match.alias("text")
-        )
+    def with_steps(s: Column) -> Column:
+        steps = F.transform(s["found"], lambda m, i: F.get(s["gaps"], i) + F.length(m))
+        return F.struct(s["found"].alias("found"), s["gaps"].alias("gaps"), steps.alias("steps"))
+
+    def with_heads(s: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(s["steps"]), F.lit(1)), F.lit(RUN))
+        total = lambda at: F.aggregate(F.slice(s["steps"], at, RUN), F.lit(0), lambda a, x: a + x)
+        heads = F.aggregate(starts, F.array(F.lit(0)), lambda a, at: F.array_append(a, F.element_at(a, -1) + total(at)))
+        return F.struct(s["found"].alias("found"), s["gaps"].alias("gaps"), s["steps"].alias("steps"), heads.alias("heads"))
 
-    return F.when(text.rlike(pattern), F.transform(found, place)).otherwise(F.array().cast(SPAN))
+    def placed(s: Column) -> Column:
+        def place(match: Column, i: Column) -> Column:
+            start = sums_before(s["steps"], i, s["heads"]) + F.get(s["gaps"], i)
+            ends = let(start, lambda at: F.struct(at.alias("start"), (at + F.length(match)).alias("end")))
+            return let(ends, lambda e: F.struct(
+                e["start"].alias("start"), F.lit(kind).alias("kind"), e["end"].alias("end"), match.alias("text")
+            ))
+
+        return F.transform(s["found"], place)
+
+    both = F.struct(found.alias("found"), gaps.alias("gaps"))
+    all_spans = let(let(let(both, with_steps), with_heads), placed)
+    return F.when(text.rlike(pattern), all_spans).otherwise(F.array().cast(SPAN))
+
+
+def apart(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of the others, which are sorted by start.
+
+    The others are looked through in runs, and only in those that reach the span.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size(others), F.lit(1)), F.lit(RUN))
+    runs = F.transform(F.transform(starts, lambda at: F.slice(others, at, RUN)), lambda run: F.struct(
+        F.array_min(run["start"]).alias("start"), F.array_max(run["end"]).alias("end"), run.alias("run")
+    ))
+    meets = lambda x, y: (y["start"] < x["end"]) & (y["end"] > x["start"])
+    return let(runs, lambda known: F.filter(
+        spans, lambda x: ~F.exists(known, lambda r: F.coalesce(meets(x, r), F.lit(False)) & F.exists(r["run"], lambda y: meets(x, y)))
+    ))
 
 
 def below_normal(z: Column) -> Column:
@@ -160,7 +204,8 @@ def find_secrets(
     found = F.concat(assigned, spans(text, ACCESS, 1), spans(text, HEX, 2))
     found = F.transform(found, lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end")))
     docs = docs.withColumns({"found": F.array_sort(found), "other": spans(text, CANDIDATE, 3)})
-    new = F.filter("other", lambda x: ~F.exists("found", lambda y: (y["start"] < x["end"]) & (y["end"] > x["start"])))
+    long = F.filter("other", lambda x: F.length(F.rtrim(x["text"], F.lit("="))) >= LEAST_SYMBOLS)
+    new = apart(long, F.col("found"))
     docs = scratch.store(docs.select(id_col, "found", tested(new).alias("other")))
     limits = least_bins(docs.select(F.inline("other")), false_share)
 
