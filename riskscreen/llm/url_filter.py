@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskscreen.llm.scratch import Scratch
 from riskscreen.sources.tables import read_table
 
+MIN_SUPPORT = 0.01
 PARTS = "(?s)^.*?://([^/?#]*)([^?#]*)"
 SITE_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
@@ -52,7 +53,32 @@ def url_tokens(host: str, path: str, url: str) -> Column:
     return F.array_distinct(F.concat(labels, steps, keys))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8) -> DataFrame:
+def companions(labelled: DataFrame, min_support: float) -> list[list[str]]:
+    """Sets of frequent tokens that always occur together in the labelled rows, each in order.
+
+    Tokens count as companions if the number of rows that have them and two hashes of those
+    rows agree. A frequent token lies in min_support of the rows, so there are at most
+    tokens per row / min_support of them.
+    """
+    held = labelled.withColumn("row", F.monotonically_increasing_id()).select("row", F.explode("tokens").alias("token"))
+    hashes = F.bit_xor(F.xxhash64("row")).alias("a"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("b")
+    sets = held.groupBy("token").agg(F.count(F.lit(1)).alias("n"), *hashes).where(F.col("n") >= min_support * labelled.count())
+    groups = sets.groupBy("n", "a", "b").agg(F.array_sort(F.collect_set("token")).alias("tokens")).where(F.size("tokens") > 1)
+    return sorted(r.tokens for r in groups.collect())
+
+
+def merged(tokens: str, groups: list[list[str]]) -> Column:
+    """The tokens with those of each group replaced by its first.
+
+    Any one of them stands for all: rules with any subset of a group have the same support
+    and confidence, and mining would list every subset.
+    """
+    for_all = F.array(*[F.array(*map(F.lit, g)) for g in groups]) if groups else F.array().cast("array<array<string>>")
+    one = lambda found, g: F.array_append(F.array_except(found, g), F.get(g, F.lit(0)))
+    return F.aggregate(for_all, F.col(tokens), lambda found, g: F.when(F.arrays_overlap(found, g), one(found, g)).otherwise(found))
+
+
+def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = 0.8) -> DataFrame:
     """Token combinations that imply a verdict, mined with FP-growth.
 
     labelled has tokens and verdict. A rule is kept if its tokens and verdict occur
@@ -108,6 +134,8 @@ def filter_urls(
     fixed = {"rule": fitting_rule("host", "path", rules, 1), "fixed": fitting_rule("host", "path", rules, 0)}
     rows = scratch.store(rows.withColumns({**fixed, "tokens": url_tokens("host", "path", "url")}).drop("url"))
     labelled = rows.where("fixed is not null").select("tokens", F.col("fixed").alias("verdict"))
+    rows = rows.withColumn("tokens", merged("tokens", companions(labelled, MIN_SUPPORT)))
+    labelled = rows.where("fixed is not null").select("tokens", F.col("fixed").alias("verdict"))
     mined = scratch.store(mine_rules(labelled))
     return judged(rows, mined).select(id_col, "host", "path", "rule", F.coalesce("fixed", "mined").alias("verdict"))
 
