@@ -12,6 +12,7 @@ from riskscreen.llm.scratch import Scratch
 from riskscreen.sources.tables import read_table
 
 DIGIT = 4096  # places per step of the search for a source's last selected key
+LOW, HIGH = -52.0, 18.0
 WORD = "[^\\x20\\x09-\\x0D]+"
 SYMBOLS = "!*%&$#|~^<>{}"
 
@@ -31,10 +32,12 @@ def place(id_col: str, weight: str | Column, seed: int) -> Column:
     """A row's place in its source's sampling order: its exponential key, mapped to 0 .. DIGIT**2 - 1.
 
     The key is -ln(u) / weight for a u in (0, 1) hashed from the id, so rows with a high
-    weight tend to come first. 1 - exp(-key) has the same order.
+    weight tend to come first. Places follow its logarithm, which spreads rows of any weight
+    over many places; LOW and HIGH are those of the least and greatest keys.
     """
     key = -F.log(uniform(id_col, seed)) / F.greatest(F.coalesce(F.nanvl(weight, F.lit(1.0)), F.lit(1.0)), F.lit(1e-6))
-    return F.least(F.floor((1 - F.exp(-key)) * DIGIT * DIGIT), F.lit(DIGIT * DIGIT - 1)).cast("bigint")
+    at = F.floor((F.log(key) - LOW) / (HIGH - LOW) * DIGIT * DIGIT)
+    return F.greatest(F.least(at, F.lit(DIGIT * DIGIT - 1)), F.lit(0)).cast("bigint")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int], most: int) -> DataFrame:
