@@ -21,12 +21,12 @@ from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskscreen import schema
 from riskscreen.functions import text
-from riskscreen.operators.ordered import descending_running_totals
+from riskscreen.operators.ordered import descending_running_totals, sorted_rank
 from riskscreen.session import materialize
 from riskscreen.sources.tables import collect_bounded
 
@@ -252,8 +252,8 @@ class OneHotEncoder(Estimator, _HasCols, DefaultParamsReadable, DefaultParamsWri
 
     def slots_frame(self, df: DataFrame) -> DataFrame:
         """(feature, category, slot) as a Spark plan: rank by code point, null last."""
-        order = Window.partitionBy("feature").orderBy(F.col("category").asc_nulls_last())
-        ranked = self.categories_frame(df).withColumn("slot", (F.row_number().over(order) - 1).cast("int"))
+        ranked = sorted_rank(self.categories_frame(df), ["feature"], "category")
+        ranked = ranked.select("feature", "category", (F.col("rank") - 1).cast("int").alias("slot"))
         if self.getOrDefault(self.dropFirst):
             ranked = ranked.where(F.col("slot") > 0).withColumn("slot", (F.col("slot") - 1).cast("int"))
         return ranked
@@ -321,22 +321,13 @@ class TargetEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
         if y not in df.columns:
             raise ValueError("target encoding needs the label column")
         label = F.col(y).cast("double")
-        # rollup yields the per-category rows and the grand total (grouping = 1) in one aggregate.
-        g = df.select(F.col(c).cast("string").alias(c), F.col(y)).rollup(c).agg(
-            F.count(F.lit(1)).alias("n_rows"), F.sum(label).alias("_pos"), F.grouping(c).alias("_total")
-        )
-        # One row per category plus the total: a small table, so one window partition suffices.
-        prior = F.max(F.when(F.col("_total") == 1, F.col("_pos") / F.col("n_rows"))).over(Window.partitionBy())
-        rated = g.select("*", prior.alias("prior")).where((F.col("_total") == 1) | F.col(c).isNotNull())
-        rate = F.when(F.col("_total") == 1, F.col("prior")).otherwise(
-            (F.col("_pos") + m * F.col("prior")) / (F.col("n_rows") + m)
-        )
-        return rated.select(
-            F.when(F.col("_total") == 0, F.col(c)).alias(c),
-            "n_rows",
-            F.col("_pos").cast("long").alias("n_positive"),
-            rate.alias("rate"),
-        )
+        counts = F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum(label), F.lit(0.0)).cast("long").alias("n_positive")
+        total = df.agg(*counts).first()
+        prior = total.n_positive / total.n_rows if total.n_rows else None
+        rate = (F.col("n_positive") + m * F.lit(prior)) / (F.col("n_rows") + m)
+        rated = df.groupBy(F.col(c).cast("string").alias(c)).agg(*counts).where(F.col(c).isNotNull())
+        whole = df.sparkSession.createDataFrame([(None, *total, prior)], f"`{c}` string, n_rows long, n_positive long, rate double")
+        return rated.withColumn("rate", rate).unionByName(whole)
 
     def _fit(self, df: DataFrame) -> "TargetEncoderModel":
         c = self.getOrDefault(self.inputCol)

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskscreen.session import materialize
+
 BUCKET = "_bucket"
 
 
@@ -156,6 +158,16 @@ def hash_prefix_rank(
     return joined.withColumn("rank", F.col("_off") + F.row_number().over(within)).drop(BUCKET, "_off")
 
 
+def sorted_rank(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """1-based rank of distinct values of any type within groups, ascending with null last, as column `rank`.
+
+    The rows are dealt out in ranges of group and value, so no task has to hold a group.
+    """
+    order = F.col(value_col).asc_nulls_last()
+    ranged = df.repartitionByRange(*group_cols, order).withColumns({BUCKET: F.spark_partition_id(), "_one": F.lit(1)})
+    return running_totals(materialize(ranged), group_cols, [order], ["_one"], ["rank"]).drop(BUCKET, "_one")
+
+
 def bucketed_rank(
     df: DataFrame,
     group_cols: Sequence[str],

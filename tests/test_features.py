@@ -113,3 +113,16 @@ def test_products_of_scaled_columns_follow_their_order(spark):
     df = spark.createDataFrame([(2.0, 3.0, 5.0)], "a double, b double, c double")
     got = features.PairwiseProducts(["a", "b", "c"]).transform(df).first()[features.PRODUCTS]
     assert list(got) == [6.0, 10.0, 15.0]
+
+
+def test_vocabularies_of_any_size(spark):
+    # Made up for the test: 10,001 countries, the first with two records, and one record without a country.
+    rows = spark.range(10_001).selectExpr("concat('land ', id) as land", "cast(id % 2 as int) as label")
+    rows = rows.unionByName(spark.createDataFrame([("land 0", 1), (None, 1)], "land string, label int"))
+    slots = {r.category: r.slot for r in features.OneHotEncoder(["land"], dropFirst=False).slots_frame(rows).collect()}
+    names = sorted(f"land {i}" for i in range(10_001))
+    assert slots == {name: i for i, name in enumerate([*names, None])}
+    rates = {r.land: r for r in features.TargetEncoder("land", smoothing=20.0).rates_frame(rows).collect()}
+    prior = 5002 / 10_003
+    assert len(rates) == 10_002 and rates[None].rate == pytest.approx(prior) and rates[None].n_rows == 10_003
+    assert rates["land 0"].rate == pytest.approx((1 + 20 * prior) / 22)
