@@ -6,7 +6,9 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from riskscreen.llm.buckets import join_counted
 from riskscreen.llm.scratch import Scratch
 from riskscreen.sources.tables import read_table
 
-FILTER_BITS = 1 << 27  # 16 MB: the size of the filter that every task gets, whatever the input
+BITS_PER_LINE = 16  # with these, about one unique line in 200 is shuffled as a suspect
+LEAST_BITS, MOST_BITS = 1 << 20, 1 << 29  # every task holds the filter, so it takes at most 64 MB
 SEGMENT_BITS = 1 << 16  # the filters are merged in segments of this many bits
+MERGED_TOGETHER = 64  # partitions whose filters are merged in the first step
 PROBES = 3
 SPACE = b" \t\n\v\f\r"
 
@@ -33,58 +37,100 @@ def line_keys(text: str | None, min_length: int) -> list[bytes | None]:
     return keys
 
 
-def probes(keys: list[bytes]) -> np.ndarray:
+def filter_bits(lines: int) -> int:
+    """The size of the filters for a number of lines: a power of two within the bounds."""
+    return min(MOST_BITS, max(LEAST_BITS, 1 << (BITS_PER_LINE * lines - 1).bit_length()))
+
+
+def _halves(keys: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(keys), np.uint64).reshape(-1, 2)
+
+
+def probes(halves: np.ndarray, bits: int) -> np.ndarray:
     """The filter bits of each key, one row per key."""
-    halves = np.frombuffer(b"".join(keys), np.uint64).reshape(-1, 2)
     steps = np.arange(PROBES, dtype=np.uint64)
-    return ((halves[:, :1] + steps * (halves[:, 1:] | np.uint64(1))) >> np.uint64(20)) % np.uint64(FILTER_BITS)
+    return ((halves[:, :1] + steps * (halves[:, 1:] | np.uint64(1))) >> np.uint64(20)) % np.uint64(bits)
+
+
+def _holds(filter_: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return ((filter_[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1).all(1)
+
+
+def _add(filter_: np.ndarray, at: np.ndarray) -> None:
+    at = at.ravel()
+    for bit in range(8):
+        filter_[at[(at & np.uint64(7)) == bit] >> np.uint64(3)] |= np.uint8(128 >> bit)
+
 
+def _pack(segment: np.ndarray) -> bytes:
+    """A segment as the positions of its set bits, or as the bits themselves where that is shorter."""
+    positions = np.flatnonzero(np.unpackbits(segment)).astype(np.uint16)
+    return positions.tobytes() if positions.nbytes < segment.nbytes else segment.tobytes()
 
-def _seen(min_length: int):
-    """Per partition the bits of its once-seen and twice-seen filter, as sparse segments."""
+
+def _unpack(packed: bytes) -> np.ndarray:
+    if len(packed) == SEGMENT_BITS // 8:
+        return np.frombuffer(packed, np.uint8)
+    segment = np.zeros(SEGMENT_BITS, np.uint8)
+    segment[np.frombuffer(packed, np.uint16)] = 1
+    return np.packbits(segment)
+
+
+def _seen(min_length: int, bits: int):
+    """Per partition its filters of keys seen in one document and in several, as segments."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = [], []
-        known: set[bytes] = set()
+        once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
         for batch in batches:
-            for text in batch.column(0):
-                keys = set(line_keys(text.as_py(), min_length)) - {None}
-                again = keys & known
-                known |= keys
-                if again:
-                    twice.append(np.unique(probes(list(again))))
-        if known:
-            once = np.unique(probes(list(known)))
-            twice = np.unique(np.concatenate(twice)) if twice else np.zeros(0, np.uint64)
-            for bits, level in ((once, 1), (twice, 2)):
-                segments = bits // np.uint64(SEGMENT_BITS)
-                cuts = np.concatenate([[0], np.flatnonzero(np.diff(segments)) + 1, [len(bits)]])
-                parts = [(bits[a:b] % np.uint64(SEGMENT_BITS)).astype(np.uint16).tobytes() for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(segments[cuts[:-1]].astype(np.int32) if len(bits) else [], pa.int32()),
-                        pa.array([level] * len(parts), pa.int32()),
-                        pa.array(parts, pa.binary()),
-                    ],
-                    ["segment", "level", "bits"],
-                )
+            keys = [key for text in batch.column(0) for key in set(line_keys(text.as_py(), min_length)) - {None}]
+            if keys:
+                halves = _halves(keys)
+                _, first, counts = np.unique(halves[:, 0], return_index=True, return_counts=True)
+                at = probes(halves[first], bits)
+                _add(twice, at[(counts > 1) | _holds(once, at)])
+                _add(once, at)
+        once, twice = once.reshape(-1, SEGMENT_BITS // 8), twice.reshape(-1, SEGMENT_BITS // 8)
+        used = np.flatnonzero(once.any(1))
+        part = TaskContext.get().partitionId() // MERGED_TOGETHER
+        for few in np.array_split(used, -(-len(used) // 1024)) if len(used) else []:
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([part] * len(few), pa.int32()),
+                    pa.array(few, pa.int32()),
+                    pa.array([_pack(once[i]) for i in few], pa.binary()),
+                    pa.array([_pack(twice[i]) for i in few], pa.binary()),
+                ],
+                ["part", "segment", "once", "twice"],
+            )
 
     return run
 
 
-def _merge_segment(rows):
-    """A bit is seen twice if one partition saw it twice or two partitions saw it."""
-    import pandas as pd
+def _merge(rows: pd.DataFrame) -> pd.DataFrame:
+    """One segment of several filters: a bit is seen twice if one saw it twice or two saw it."""
+    once, twice = np.zeros(SEGMENT_BITS // 8, np.uint8), np.zeros(SEGMENT_BITS // 8, np.uint8)
+    for one, two in zip(rows["once"], rows["twice"]):
+        one = _unpack(one)
+        twice |= _unpack(two) | (once & one)
+        once |= one
+    return pd.DataFrame({"segment": rows["segment"][:1], "once": [_pack(once)], "twice": [_pack(twice)]})
+
 
-    counts = np.zeros(SEGMENT_BITS, np.int32)
-    for level, bits in zip(rows["level"], rows["bits"]):
-        counts[np.frombuffer(bits, np.uint16)] += level
-    return pd.DataFrame({"segment": rows["segment"][:1], "bits": [np.packbits(counts > 1).tobytes()]})
+def repeat_filter(docs: DataFrame, min_length: int, bits: int) -> np.ndarray:
+    """A Bloom filter of all keys that two or more documents hold, merged from those of the partitions."""
+    schema = "segment int, once binary, twice binary"
+    seen = docs.select("text").mapInArrow(_seen(min_length, bits), f"part int, {schema}")
+    merged = seen.groupBy("part", "segment").applyInPandas(_merge, schema).groupBy("segment").applyInPandas(_merge, schema)
+    twice = np.zeros((bits // SEGMENT_BITS, SEGMENT_BITS // 8), np.uint8)
+    for segment, packed in merged.select("segment", "twice").collect():  # at most as large as the filter
+        twice[segment] = _unpack(packed)
+    return twice.ravel()
 
 
 def _suspects(twice, min_length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filter_ = np.frombuffer(twice.value, np.uint8)
+        bits = 8 * len(filter_)
         for batch in batches:
             ids, keys = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -92,9 +138,7 @@ def _suspects(twice, min_length: int):
                 ids += [doc_id] * len(own)
                 keys += own
             if keys:
-                at = probes(keys)
-                hit = ((filter_[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1).all(1)
-                hit = pa.array(hit)
+                hit = pa.array(_holds(filter_, probes(_halves(keys), bits)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, pa.int64()).filter(hit), pa.array(keys, pa.binary()).filter(hit)], ["doc_id", "key"]
                 )
@@ -138,22 +182,20 @@ def without_repeated_lines(docs: DataFrame, scratch: Scratch, min_length: int =
     others. Returns doc_id, source columns lang, source and n_chars where present, the
     remaining text, n_lines (before dropping) and n_dropped.
 
-    Each partition lists the bits of two Bloom filters, for keys seen in one and in
-    several documents. Merged by segment, they give one filter of fixed size with
-    every key that may repeat. Only lines that hit it are shuffled, confirmed by their
-    128-bit hashes and traced to their first document. On inputs far beyond the
-    filter's size more unique lines are shuffled; the result stays the same.
+    Each partition fills two Bloom filters, of keys seen in one and in several documents.
+    Merged in two steps, they give one filter of every key that may repeat, sized by the
+    number of lines. Only lines that hit it are shuffled, confirmed by their 128-bit hashes
+    and traced to their first document. The filter stops growing at MOST_BITS, since every
+    executor gets a copy: beyond some 30 million lines a growing share of the unique
+    ones is shuffled too, as 24 bytes each. The result is the same at every size.
 
     A null text has one empty line and stays null. Rows without doc_id keep all lines.
     Rows that repeat a doc_id count as one document.
     """
     spark = docs.sparkSession
-    seen = docs.select("text").mapInArrow(_seen(min_length), "segment int, level int, bits binary")
-    merged = seen.groupBy("segment").applyInPandas(_merge_segment, "segment int, bits binary")
-    twice = np.zeros((FILTER_BITS // SEGMENT_BITS, SEGMENT_BITS // 8), np.uint8)
-    for segment, bits in merged.collect():  # as large as the filter
-        twice[segment] = np.frombuffer(bits, np.uint8)
-    twice = spark.sparkContext.broadcast(twice.tobytes())
+    breaks = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
+    lines = docs.agg(F.sum(F.coalesce(breaks, F.lit(0)) + 1)).first()[0] or 0
+    twice = spark.sparkContext.broadcast(repeat_filter(docs, min_length, filter_bits(lines)).tobytes())
     suspects = scratch.store(
         docs.select("doc_id", "text").mapInArrow(_suspects(twice, min_length), "doc_id bigint, key binary")
     )
