@@ -95,6 +95,21 @@ def test_tables_keep_recall_as_rows_grow():
     assert small[0] < large[0] and small[1] < large[1]
 
 
+def test_descent_leaves_out_nodes_that_cannot_win(monkeypatch):
+    # made up for the test: tight clusters, of which a query needs only the nearest
+    rng = np.random.default_rng(4)
+    x = np.round(np.repeat(rng.normal(0, 900, (32, 8)), 64, 0) + rng.normal(0, 3, (2048, 8)))
+    order, nodes, balls = search.ball_tree(x)
+    seen, inner = [], search._inner
+    monkeypatch.setattr(search, "_inner", lambda q, rows: seen.append(len(q) * len(rows)) or inner(q, rows))
+    queries = x[::64]
+    ids, scores = search.descend((order, x[order], nodes, balls), queries, np.full(32, -1), np.full(32, -np.inf), 5)
+    full = (queries @ x.T).astype(np.int64)
+    assert (scores == -np.sort(-full, 1)[:, :5]).all()
+    assert (np.take_along_axis(full, ids, 1) == scores).all()
+    assert sum(seen) < full.size / 4
+
+
 def test_top_matches_equal_full_search(spark, monkeypatch):
     monkeypatch.setattr(search, "SHARD_ROWS", 100)  # several shards and query groups
     monkeypatch.setattr(search, "QUERY_ROWS", 7)
