@@ -66,3 +66,21 @@ def test_saved_chain_reloads_with_identical_scores(spark, tmp_path):
     before = model.transform(df).select(features.FEATURES, models.SCORE).collect()
     after = reloaded.transform(df).select(features.FEATURES, models.SCORE).collect()
     assert before == after
+
+
+def test_cached_blocks_leave_out_products_and_pack_flags(spark):
+    # Made up for the test: five numbers, their ten products and twenty flags.
+    rng = np.random.default_rng(2)
+    v, flags = rng.normal(size=(500, 5)), rng.integers(0, 2, (500, 20))
+    i, j = np.triu_indices(5, 1)
+    x = np.hstack([v, v[:, i] * v[:, j], flags])
+    y = rng.integers(0, 2, 500)
+    df = spark.createDataFrame([(a.tolist(), float(b), 1.0) for a, b in zip(x, y)], "x array<double>, y double, w double")
+    blocks = models.feature_blocks(df, 5)
+    held = sum(len(r.bits) + len(r.x) for r in blocks.collect())
+    assert held == 500 * (5 * 8 + 20) < x.nbytes / 4
+    beta = rng.normal(size=36) / 10
+    grad, hess = models.newton_terms(blocks, beta, 36, 5)
+    xt = np.hstack([np.ones((500, 1)), x])
+    s = 1 / (1 + np.exp(-xt @ beta))
+    assert np.allclose(grad, xt.T @ (s - y)) and np.allclose(hess, (xt * (s * (1 - s))[:, None]).T @ xt)
