@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskscreen.operators import features
 
@@ -90,6 +91,15 @@ def test_exact_median_small_cases(spark, values):
     assert got == pytest.approx(float(np.median(values)))
 
 
+def test_median_ranks_only_values_near_the_middle(spark, monkeypatch):
+    ranked = []
+    totals = features.descending_running_totals
+    monkeypatch.setattr(features, "descending_running_totals", lambda counts, *a: ranked.append(counts.count()) or totals(counts, *a))
+    df = spark.range(20_000).select((F.col("id") * F.col("id")).cast("double").alias("a"))
+    assert features.MedianImputer(["a"]).medians_frame(df).first().median == (9_999**2 + 10_000**2) / 2
+    assert ranked[0] < 1_000
+
+
 def test_median_of_all_null_column_fails_naming_it(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 2.0)], "empty_col double, b double")
     with pytest.raises(Exception, match="empty_col"):
