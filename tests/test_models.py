@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import functions as F
 
 from riskscreen.operators import features, models
 
@@ -84,3 +85,21 @@ def test_cached_blocks_leave_out_products_and_pack_flags(spark):
     xt = np.hstack([np.ones((500, 1)), x])
     s = 1 / (1 + np.exp(-xt @ beta))
     assert np.allclose(grad, xt.T @ (s - y)) and np.allclose(hess, (xt * (s * (1 - s))[:, None]).T @ xt)
+
+
+def test_products_are_multiplied_by_the_model_with_equal_scores(spark):
+    # Made up for the test: three numbers whose products matter, and a flag.
+    rng = np.random.default_rng(4)
+    rows = [(*map(float, v), float(f), int(v[0] * v[1] > 0)) for v, f in zip(rng.normal(size=(300, 3)), rng.integers(0, 2, 300))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, f double, label int")
+    stages = [features.PairwiseProducts(["a", "b", "c"]),
+              features.FeatureAssembler(["a", "b", "c"], features.PRODUCTS, ["f"], None, []),
+              models.PenalizedLogisticRegression(productsOf=3)]
+    model = Pipeline(stages=stages).fit(df)
+    scored = model.transform(df)
+    fitted = model.stages[-1]
+    plain = models.linear_score(F.col(features.FEATURES), fitted.coefficients, fitted.intercept)
+    assert len(fitted.coefficients) == 7
+    assert all(r.score == r.plain for r in scored.select("score", plain.alias("plain")).collect())
+    plan = scored.select("score")._jdf.queryExecution().optimizedPlan().toString()
+    assert "flatten" not in plan
