@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskscreen import schema
-from riskscreen.operators import cleaning, curves, models, outcomes, splits
+from riskscreen.operators import cleaning, features, models, outcomes, splits
+from riskscreen.operators.boosting import flat_features
+from riskscreen.operators.models import LinearScoreModel, linear_margins
 from riskscreen.operators.ordered import descending_running_totals, hash_prefix_rank
 from riskscreen.plans.intake import CLEANED_PATIENTS_SQL, TYPED_REQUESTS_SQL, cleaned_patients
 from riskscreen.plans.serving import ensure_package, load_package
@@ -18,6 +23,7 @@ from riskscreen.sources.tables import read_table
 
 NUMBERS = (*schema.NUMERIC_FEATURES, *schema.BINARY_FEATURES)
 BUCKETS = 8
+PART_ROWS = 200_000  # about so many scores are sorted by one task
 
 
 def value_counts(df: DataFrame, keys: list[str], columns: tuple[str, ...], kind: str) -> DataFrame:
@@ -104,27 +110,86 @@ def exchanged(rows: DataFrame, shuffles: int, seed: int) -> DataFrame:
     return ranked.join(donors, "place").select("shuffle", "own", "other")
 
 
+def score_blocks(pairs: DataFrame, model: LinearScoreModel, moved: dict[str, list[int]], cuts: list[float]) -> DataFrame:
+    """Scores of the rows under each exchange, in blocks by range of score: input, shuffle, part, positives, negatives.
+
+    pairs holds shuffle, label, and the features own and other. moved names the features that
+    an input takes from the other row. The first shuffle's rows are also scored as they are, as input ''.
+    """
+    weights, intercept, products_of = model.coefficients, model.intercept, model.getOrDefault(model.productsOf)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            shuffles, labels = (b.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            own, other = (np.ascontiguousarray(flat_features(b.column(i)).T) if b.num_rows else None for i in (2, 3))
+            for shuffle in np.unique(shuffles):
+                here = shuffles == shuffle
+                x, y, label = own[:, here], other[:, here], labels[here]
+                out = []
+                for name, places in [*moved.items(), *([("", [])] if shuffle == 0 else [])]:
+                    mixed = x.copy()
+                    mixed[places] = y[places]
+                    with np.errstate(over="ignore"):
+                        scores = 1.0 / (1.0 + np.exp(-linear_margins(mixed, weights, intercept, products_of)))
+                    sides = [np.sort(scores[label == v]) for v in (1, 0)]
+                    parts = [np.split(side, np.searchsorted(side, cuts)) for side in sides]
+                    out += [(name, int(shuffle), k, p.tobytes(), n.tobytes()) for k, (p, n) in enumerate(zip(*parts)) if len(p) or len(n)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["input", "shuffle", "part", "positives", "negatives"])
+
+    return pairs.select("shuffle", "label", "own", "other").mapInArrow(
+        score, "input string, shuffle long, part long, positives binary, negatives binary"
+    )
+
+
+def block_precision(blocks: DataFrame) -> DataFrame:
+    """Exact average precision per input and shuffle of scores in blocks; each task sorts one range of scores."""
+    keys = ["input", "shuffle"]
+    count = lambda side: F.sum(F.octet_length(side) / 8).cast("long")
+    sizes = blocks.groupBy(*keys, "part").agg(count("positives").alias("p"), count("negatives").alias("n"))
+    above = Window.partitionBy(*keys).orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "part", *[F.coalesce(F.sum(c).over(above), F.lit(0)).alias(f"{c}_above") for c in "pn"])
+
+    def precision(t: pa.Table) -> pa.Table:
+        positives, negatives = (np.sort(np.frombuffer(b"".join(t[c].to_pylist()))) for c in ("positives", "negatives"))
+        scores, times = np.unique(positives, return_counts=True)
+        tp = t["p_above"][0].as_py() + len(positives) - np.searchsorted(positives, scores)
+        fp = t["n_above"][0].as_py() + len(negatives) - np.searchsorted(negatives, scores)
+        found = [float((times * (tp / (tp + fp))).sum())], [len(positives)]
+        return pa.table([*(t[c][:1] for c in (*keys, "part")), *found], names=[*keys, "part", "precision", "positives"])
+
+    summed = blocks.join(offsets, [*keys, "part"]).groupBy(*keys, "part").applyInArrow(
+        precision, "input string, shuffle long, part long, precision double, positives long"
+    )
+    # added up in the order of the parts, so that equal scores give equal results to the last bit
+    ordered = F.array_sort(F.collect_list(F.struct("part", "precision")))
+    total = F.aggregate(ordered, F.lit(0.0), lambda at, r: at + r["precision"])
+    by_shuffle = summed.groupBy(*keys).agg(total.alias("total"), F.sum("positives").alias("P"))
+    return by_shuffle.select(*keys, F.when(F.col("P") > 0, F.col("total") / F.col("P")).otherwise(0.0).alias("average_precision"))
+
+
 def importance_of_inputs(model: PipelineModel, rows: DataFrame, shuffles: int = 5, seed: int = schema.SEED) -> DataFrame:
     """Average precision of the rows, and what is left of it when one input's values change places.
 
     A row without a value passes that on as well. The two numbers of a blood pressure move together.
+    Every feature comes from one input, so the features of a pair of rows are worked out once and
+    then put together anew for each input.
     """
     roles = schema.FeatureSpec().role_columns()
     rows = rows.select(*roles, schema.LABEL)
+    chain, linear = PipelineModel(model.stages[:-1]), model.stages[-1]
+    source = features.inputs_of_features(model.stages)
     parts = {i: schema.PAIR_PARTS if i == schema.PAIR else (i,) for i in schema.SCORING_INPUTS}
-
-    def with_other(name: str) -> Column:
-        moved = parts[name]
-        values = [F.col(f"{'other' if c in moved else 'own'}.{c}").alias(c) for c in roles]
-        return F.struct(F.lit(name).alias("input"), *values)
-
-    swapped = exchanged(rows, shuffles, seed).select(
-        "shuffle", F.col(f"own.{schema.LABEL}").alias(schema.LABEL), F.explode(F.array(*map(with_other, parts))).alias("r")
-    ).select("shuffle", schema.LABEL, "r.*")
-    as_is = rows.select(F.lit(-1).alias("shuffle"), schema.LABEL, F.lit("").alias("input"), *roles)
-    scored = materialize(model.transform(as_is.unionByName(swapped)).select("input", "shuffle", schema.LABEL, models.SCORE))
-    keys = ["input", "shuffle"]
-    quality = curves.curve_summary(curves.count_curve(scored, keys, models.SCORE, schema.LABEL), keys)
+    moved = {i: [k for k, c in enumerate(source) if c in columns] for i, columns in parts.items()}
+    column = features.FACTORS if linear.getOrDefault(linear.productsOf) else features.FEATURES
+
+    pairs = exchanged(rows, shuffles, seed)
+    own = chain.transform(pairs.select("shuffle", "other", "own.*")).select("shuffle", "other", schema.LABEL, F.col(column).alias("own"))
+    pairs = chain.transform(own.select("shuffle", F.col(schema.LABEL).alias("_label"), F.col("own").alias("_own"), "other.*"))
+    pairs = pairs.select("shuffle", F.col("_label").alias("label"), F.col("_own").alias("own"), F.col(column).alias("other"))
+    n = rows.count()
+    shares = [k * PART_ROWS / n for k in range(1, -(-n // PART_ROWS))]
+    cuts = model.transform(rows).agg(F.percentile_approx(models.SCORE, shares, 1_000)).first()[0] if shares else []
+    quality = block_precision(materialize(score_blocks(pairs, linear, moved, sorted(set(cuts)))))
     quality = materialize(quality.groupBy("input").agg(F.avg("average_precision").alias("shuffled")))
     baseline = quality.where("input = ''").first()
     return quality.where("input <> ''").select(

@@ -63,3 +63,27 @@ def test_only_an_input_that_the_model_uses_matters(spark):
     assert got["age"].importance > 0.3
     assert all(r.importance == 0.0 for i, r in got.items() if i != "age")
     assert got["age"].baseline == pytest.approx(1.0)
+
+
+def test_average_precision_of_exchanged_rows_in_many_parts(spark, monkeypatch):
+    # Made up for the test: scores with ties, cut into several ranges.
+    monkeypatch.setattr(model_inputs, "PART_ROWS", 50)
+    rng = random.Random(3)
+    rows = []
+    for _ in range(300):
+        r = {c: float(rng.randrange(9)) for c in (*schema.NUMERIC_FEATURES, *schema.BINARY_FEATURES)}
+        r |= {c: rng.choice("xyz") for c in schema.CATEGORICAL_FEATURES}
+        rows.append((*[r[c] for c in schema.FeatureSpec().role_columns()], int(r["age"] * r["bmi"] + (r["diet"] == "x") * 9 > 20)))
+    kinds = [f"{c} {'string' if c in schema.CATEGORICAL_FEATURES else 'double'}" for c in schema.FeatureSpec().role_columns()]
+    df = spark.createDataFrame(rows, ", ".join([*kinds, "label int"]))
+    model = models.Pipeline(stages=[
+        features.OneHotEncoder(["diet", "sex"]), features.PairwiseProducts(["age", "bmi"]),
+        features.FeatureAssembler(["age", "bmi"], features.PRODUCTS, ["smoking"]), models.PenalizedLogisticRegression(productsOf=2),
+    ]).fit(df)
+    got = {r.input: r for r in model_inputs.importance_of_inputs(model, df, shuffles=1).collect()}
+    precision = models.AveragePrecisionEvaluator().evaluate
+    pairs = model_inputs.exchanged(df, 1, schema.SEED)
+    for name in ("bmi", "diet", "income"):
+        swapped = pairs.select("own.*", F.col(f"other.{name}").alias("new")).withColumn(name, F.col("new"))
+        assert got[name].shuffled == pytest.approx(precision(model.transform(swapped)), abs=1e-12)
+    assert got["bmi"].baseline == pytest.approx(precision(model.transform(df)), abs=1e-12)
